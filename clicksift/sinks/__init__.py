@@ -1,0 +1 @@
+"""Writers: text reports, versioned keyed stores and catalog tables."""
