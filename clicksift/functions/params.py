@@ -5,11 +5,9 @@ A query string ``k=v&k=v`` is split on ``&``; each piece is cut at its first
 decoded and stay case-sensitive.  When a key repeats, its last kept piece
 wins.
 
-The map is built by one fold over the pieces in reverse order that adds a
-key only when it is not present yet.  This keeps "last wins" exact under
-any ``spark.sql.mapKeyDedupPolicy`` and never re-evaluates the split inside
-a lambda, so the work per line is linear in its length (times the number of
-distinct keys for the presence test).
+Repeated keys are resolved with array operations before the map is built
+(see :func:`fold_last_wins`), so "last wins" holds under any
+``spark.sql.mapKeyDedupPolicy`` and no lambda re-evaluates the split.
 """
 
 from __future__ import annotations
@@ -23,9 +21,16 @@ from pyspark.sql import functions as F
 STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 
 
+def _needs_decoding(c: Column) -> Column:
+    return (F.instr(c, "%") > 0) | (F.instr(c, "+") > 0)
+
+
 def form_decode_lenient(c: Column) -> Column:
-    """Form-decode, keeping a stray ``%`` as a literal character."""
-    return F.try_url_decode(F.regexp_replace(c, STRAY_PERCENT, "%25"))
+    """Form-decode, keeping a stray ``%`` as a literal character.  Values
+    without '%' or '+' (most of them) skip the decoder."""
+    decoded = F.try_url_decode(F.when(F.instr(c, "%") > 0, F.regexp_replace(c, STRAY_PERCENT, "%25"))
+                               .otherwise(c))
+    return F.when(_needs_decoding(c), decoded).otherwise(c)
 
 
 def has_stray_percent(c: Column) -> Column:
@@ -52,24 +57,84 @@ def fold_last_wins(pieces: Column, keep: Callable[[Column], Column],
                    key: Callable[[Column], Column],
                    value: Callable[[Column], Column]) -> Column:
     """Map of ``key(p) -> value(p)`` over the kept pieces; the last kept
-    piece of a key wins."""
-    def step(acc: Column, p: Column) -> Column:
-        k = key(p)
-        add = F.map_concat(acc, F.create_map(k, value(p)))
-        return F.when(keep(p) & ~F.map_contains_key(acc, k), add).otherwise(acc)
-    return F.aggregate(F.reverse(pieces), empty_string_map(), step)
+    piece of a key wins.
+
+    Kept pieces become ``(key, position, piece)`` structs, are sorted (by
+    key, then position) and compared with their right-hand neighbour: a
+    struct is the last of its key when the neighbour has another key.  Each
+    step is a linear or n-log-n array operation, values are decoded only for
+    the surviving pieces, and the map never sees a repeated key, so the
+    result does not depend on ``spark.sql.mapKeyDedupPolicy``.
+    """
+    entries = F.filter(
+        F.transform(pieces, lambda p, i: F.struct(key(p).alias("k"), i.alias("i"), p.alias("p"))),
+        lambda e: keep(e["p"]))
+    ordered = F.array_sort(entries)
+    following = F.slice(ordered, F.lit(2), F.greatest(F.size(ordered), F.lit(0)))
+    lasts = F.filter(
+        F.zip_with(ordered, following,
+                   lambda a, b: F.when(b.isNull() | (b["k"] != a["k"]), a)),
+        lambda x: x.isNotNull())
+    return F.map_from_entries(F.transform(
+        lasts, lambda x: F.struct(x["k"].alias("key"), value(x["p"]).alias("value"))))
+
+
+# A piece with a non-empty key before its first '=': the key, and its value.
+PIECE_KEY = r"(?:^|&)([^&=]+)="
+PIECE_VALUE = r"(?:^|&)[^&=]+=([^&]*)"
+
+
+def lenient_pieces(query: Column) -> tuple[Column, Column]:
+    """Parallel arrays (keys, raw values) of the pieces the lenient rules
+    keep: those with '=' and a non-empty key.  Two regular-expression scans,
+    no lambdas."""
+    return (F.regexp_extract_all(query, F.lit(PIECE_KEY), 1),
+            F.regexp_extract_all(query, F.lit(PIECE_VALUE), 1))
+
+
+def _lenient_value(raw: Column, null_literal_to_null: bool = True) -> Column:
+    v = form_decode_lenient(raw)
+    return F.when(v == "null", F.lit(None).cast("string")).otherwise(v) if null_literal_to_null else v
+
+
+def lenient_map(keys: Column, raws: Column, null_literal_to_null: bool = True) -> Column:
+    """Map from the arrays of :func:`lenient_pieces` (pass them as columns
+    of an earlier projection so each is computed once).
+
+    Most lines repeat no key; they take a direct ``map_from_arrays``.  Lines
+    with a repeated key go through the sort-based "last wins" resolution.
+    """
+    values = F.transform(raws, lambda v: _lenient_value(v, null_literal_to_null))
+    direct = F.map_from_arrays(keys, values)
+    zipped = F.arrays_zip(keys.alias("k"), F.sequence(F.lit(1), F.greatest(F.size(keys), F.lit(1))).alias("i"),
+                          raws.alias("p"))
+    ordered = F.array_sort(F.filter(zipped, lambda e: e["k"].isNotNull()))
+    following = F.slice(ordered, F.lit(2), F.greatest(F.size(ordered), F.lit(0)))
+    lasts = F.filter(F.zip_with(ordered, following,
+                                lambda a, b: F.when(b.isNull() | (b["k"] != a["k"]), a)),
+                     lambda x: x.isNotNull())
+    resolved = F.map_from_entries(F.transform(lasts, lambda x: F.struct(
+        x["k"].alias("key"), _lenient_value(x["p"], null_literal_to_null).alias("value"))))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), direct).otherwise(resolved)
 
 
 def parse_query_lenient(query: Column, null_literal_to_null: bool = True) -> Column:
     """Lenient rules: skip pieces without '=' or with an empty key; empty
     values stay ''; a stray '%' is kept; the value 'null' becomes NULL with
-    its key kept."""
-    def value(p: Column) -> Column:
-        v = form_decode_lenient(_raw_value(p))
-        return F.when(v == "null", F.lit(None).cast("string")).otherwise(v) if null_literal_to_null else v
-    return fold_last_wins(F.split(query, "&", -1),
-                          keep=lambda p: _has_eq(p) & (_key(p) != ""),
-                          key=_key, value=value)
+    its key kept.  Prefer :func:`with_lenient_params` on a DataFrame, which
+    computes the piece arrays once."""
+    keys, raws = lenient_pieces(query)
+    return lenient_map(keys, raws, null_literal_to_null)
+
+
+def with_lenient_params(df, query: Column, out: str, null_literal_to_null: bool = True):
+    """Add column ``out`` holding the lenient parameter map of ``query``
+    (NULL query gives NULL), computing the piece arrays in their own
+    projection."""
+    keys, raws = lenient_pieces(query)
+    staged = df.withColumns({"_pk": keys, "_pv": raws})
+    return staged.withColumn(out, F.when(F.col("_pk").isNotNull(), lenient_map(
+        F.col("_pk"), F.col("_pv"), null_literal_to_null))).drop("_pk", "_pv")
 
 
 def parse_query_strict(query: Column) -> Column:
@@ -77,10 +142,11 @@ def parse_query_strict(query: Column) -> Column:
     decoded value is empty or white space.  'null' stays the text 'null'."""
     def keep(p: Column) -> Column:
         raw = _raw_value(p)
+        decoded = F.when(_needs_decoding(raw), F.try_url_decode(raw)).otherwise(raw)
         return (_has_eq(p) & (_key(p) != "") & ~has_stray_percent(raw)
-                & ~F.coalesce(F.try_url_decode(raw), F.lit("")).rlike(r"^\s*$"))
+                & ~F.coalesce(decoded, F.lit("")).rlike(r"^\s*$"))
     return fold_last_wins(F.split(query, "&", -1), keep=keep, key=_key,
-                          value=lambda p: F.try_url_decode(_raw_value(p)))
+                          value=lambda p: form_decode_lenient(_raw_value(p)))
 
 
 def parse_query_lowercase_keys(query: Column) -> Column:

@@ -63,11 +63,12 @@ def parse_beacons(lines: DataFrame, line_col: str = "line", keep_line: bool = Fa
     bad = F.col("_blank") | (F.size("_f") < 3)
     ts_ms = epoch_seconds_text_to_ms(strip_ws(field(F.col("_f"), 2)))
     path, query = _split_request(field(F.col("_f"), 3))
-    params = F.when(query.isNull(), empty_params()).otherwise(P.parse_query_lenient(query))
     staged = staged.select(
         *carry, bad.alias("_bad"),
         empty_to_null(strip_ws(field(F.col("_f"), 1))).alias("ip"),
-        ts_ms.alias("ts_ms"), path.alias("path"), params.alias("params"))
+        ts_ms.alias("ts_ms"), path.alias("path"), query.alias("_query"))
+    staged = P.with_lenient_params(staged, F.col("_query"), "params")
+    staged = staged.withColumn("params", F.coalesce(F.col("params"), empty_params())).drop("_query")
     return _finish(staged, carry)
 
 
@@ -183,11 +184,12 @@ def expand_url_params(events: DataFrame, url_key: str = "url") -> DataFrame:
     parameter into ``params``; on a shared key the nested value wins."""
     url = param(url_key)
     q = F.instr(url, "?")
-    nested = P.parse_query_lenient(F.substr(url, q + 1))
-    staged = events.withColumn("_nested", F.when(url.isNotNull() & (q > 0), nested))
+    staged = P.with_lenient_params(
+        events.withColumn("_nested_query", F.when(url.isNotNull() & (q > 0), F.substr(url, q + 1))),
+        F.col("_nested_query"), "_nested")
     return staged.withColumn(
         "params", F.when(F.col("_nested").isNull(), F.col("params")).otherwise(
-            P.merge_maps_right_wins(F.col("params"), F.col("_nested")))).drop("_nested")
+            P.merge_maps_right_wins(F.col("params"), F.col("_nested")))).drop("_nested", "_nested_query")
 
 
 def resolve_client_ip(events: DataFrame, client_key: str = "clientIp", out: str = "client_ip") -> DataFrame:

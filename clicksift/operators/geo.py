@@ -25,15 +25,15 @@ PREFIX_BITS = 16
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def bounded_broadcast_check(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most
+    ``max_rows + 1`` rows of a dimension, never a fact table."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    The check reads at most ``max_rows + 1`` rows, so it costs one bounded
-    scan of a dimension, never of the fact table.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if bounded_broadcast_check(df, max_rows) else df
 
 
 def contiguous_range_starts(ranges: DataFrame, end_col: str = "ip_end") -> DataFrame:
@@ -65,14 +65,27 @@ def list_by_prefix(ranges: DataFrame, start_col: str = "ip_start", end_col: str
         F.shiftrightunsigned(F.col(end_col), PREFIX_BITS))))
 
 
+def listed_rows_bounded(ranges: DataFrame, max_rows: int) -> bool:
+    """True when the prefix listing of disjoint ``ranges`` has at most
+    ``max_rows`` rows.  Disjoint ranges add at most one row per /16 prefix,
+    so the bound is checked on the stored range table (one bounded scan)
+    without building the listing."""
+    prefixes = 1 << (32 - PREFIX_BITS)
+    budget = max_rows - prefixes
+    return budget >= 0 and ranges.limit(budget + 1).count() <= budget
+
+
 def range_join(events: DataFrame, listed: DataFrame, ip_num: Column,
                payload: list[str], start_col: str = "ip_start", end_col: str = "ip_end",
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left-join each event to the range holding ``ip_num`` (NULL payload on a miss)."""
+               broadcast: bool = True) -> DataFrame:
+    """Left-join each event to the range holding ``ip_num`` (NULL payload on
+    a miss).  ``broadcast`` must only be set when the listing's size is
+    known to be bounded (see :func:`listed_rows_bounded`)."""
     dim = listed.select(
         F.col("_prefix").alias("_r_prefix"), F.col(start_col).alias("_r_start"),
         F.col(end_col).alias("_r_end"), *payload)
-    dim = bounded_broadcast(dim, broadcast_rows)
+    if broadcast:
+        dim = F.broadcast(dim)
     ev = events.withColumn("_ipn", ip_num).withColumn(
         "_pfx", F.shiftrightunsigned(F.col("_ipn"), PREFIX_BITS))
     cond = ((F.col("_pfx") == F.col("_r_prefix"))
@@ -95,9 +108,14 @@ def geo_enrich(events: DataFrame, city_ranges: DataFrame, ip_col: str = "ip",
     ``prepared`` may hold the output of :func:`prepare_city_ranges` to
     reuse it across jobs (a stream re-joins it every batch).
     """
-    listed = prepared if prepared is not None else prepare_city_ranges(city_ranges)
+    if prepared is not None:
+        listed = prepared
+        small = bounded_broadcast_check(prepared, broadcast_rows)
+    else:
+        listed = prepare_city_ranges(city_ranges)
+        small = listed_rows_bounded(city_ranges, broadcast_rows)
     joined = range_join(events, listed, ipv4_to_long(F.col(ip_col)),
-                        ["country", "province", "city"], broadcast_rows=broadcast_rows)
+                        ["country", "province", "city"], broadcast=small)
     names = {c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(unknown)) for c in
              ["country", "province", "city"]}
     return joined.withColumns(names).drop("_ipn")
@@ -109,4 +127,4 @@ def range_lookup(ips: DataFrame, ranges: DataFrame, ip_num_col: str, payload: li
     leave gaps; a miss leaves the payload NULL."""
     listed = list_by_prefix(ranges.select("ip_start", "ip_end", *payload))
     return range_join(ips, listed, F.col(ip_num_col), payload,
-                      broadcast_rows=broadcast_rows).drop("_ipn")
+                      broadcast=listed_rows_bounded(ranges, broadcast_rows)).drop("_ipn")

@@ -42,11 +42,11 @@ def parse_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.line_field_profile(beacon_lines(spark, data_dir))
+    return B.line_field_profile(read_table(spark, data_dir, "beacon_lines"))
 
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return beacon_lines(spark, data_dir).select("file_name", "line").distinct()
+    return read_table(spark, data_dir, "beacon_lines").select("file_name", "line").distinct()
 
 
 def normalize_ips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,6 @@ def test_no_double_parse_in_plan(spark, small_dir):
     with contextlib.redirect_stdout(buf):
         df.filter(B.has_param("en")).explain(mode="formatted")
     plan = buf.getvalue()
-    # The parameter fold appears in one operator only: filters stay above it.
-    operators_with_fold = [block for block in plan.split("\n\n") if "aggregate(" in block]
-    assert len(operators_with_fold) == 1
+    # The parameter scan appears in one operator only: filters stay above it.
+    blocks = [block for block in plan.split("\n\n") if "regexp_extract_all(" in block]
+    assert len(blocks) == 1
