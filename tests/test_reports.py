@@ -280,3 +280,30 @@ def test_monthly_users(spark, odd_dir, plain_events):
     want = {(e["file_name"][:6], e["params"]["userId"]) for e in plain_events if e["params"].get("userId")}
     got = {(r["month"], r["user_id"]) for r in Q.monthly_users_load(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_page_transitions_hot_session_split_over_tasks(spark):
+    from clicksift.operators import sessions as S
+    # Made-up views: one session far larger than the rest, so the range
+    # partitioning splits it over several tasks.
+    rows = []
+    for i in range(2000):
+        rows.append(("hot", 1_700_000_000_000 + i, f"c{i % 7}"))
+    for s in range(50):
+        for i in range(3):
+            rows.append((f"s{s:02d}", 1_700_000_000_000 + i, f"c{(s + i) % 5}"))
+    lines = spark.createDataFrame(
+        [(f"f{j}", f"1.2.3.4^A{ts / 1000:.3f}^A/b.gif?en=e_pv&sessionId={sid}&contId={c}")
+         for j, (sid, ts, c) in enumerate(rows)], "file_name string, line string")
+    from clicksift.operators import beacons as B
+    got = {(r["from_cont"], r["to_cont"]): r["transitions"] for r in
+           S.page_transitions(B.good_events(B.parse_beacons(lines.repartition(6)))).collect()}
+    want = collections.Counter()
+    by_session = collections.defaultdict(list)
+    for sid, ts, c in rows:
+        by_session[sid].append((ts, c))
+    for views in by_session.values():
+        views.sort()
+        for a, b in zip(views, views[1:]):
+            want[(a[1], b[1])] += 1
+    assert got == dict(want)
