@@ -149,16 +149,18 @@ def parse_query_strict(query: Column) -> Column:
                           value=lambda p: form_decode_lenient(_raw_value(p)))
 
 
-def parse_query_lowercase_keys(query: Column) -> Column:
-    """Quality-gate rules: pieces are cut at the first '=' (a piece without
-    '=' is a key with an empty value), blank keys are skipped, keys are
-    lower-cased (a later piece overwrites an earlier one) and values are
-    decoded with a stray '%' kept."""
-    return fold_last_wins(
-        F.split(query, "&", -1),
-        keep=lambda p: ~_key(p).rlike(r"^\s*$"),
-        key=lambda p: F.lower(_key(p)),
-        value=lambda p: F.when(_has_eq(p), form_decode_lenient(_raw_value(p))).otherwise(F.lit("")))
+def last_piece_value(query: Column, key: str, ignore_case: bool = True) -> Column:
+    """Value of the last piece whose key equals ``key`` (decoded, stray '%'
+    kept); a piece without '=' has the value ''.  NULL when no piece has the
+    key.  One regular-expression scan; no map is built."""
+    flags = "(?i)" if ignore_case else ""
+    pattern = rf"{flags}(?:^|&)(?:{_regex_literal(key)})(?:=([^&]*))?(?=&|$)"
+    found = F.regexp_extract_all(query, F.lit(pattern), 1)
+    return F.when(F.size(found) > 0, form_decode_lenient(F.element_at(found, -1)))
+
+
+def _regex_literal(text: str) -> str:
+    return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
 
 
 def merge_maps_right_wins(left: Column, right: Column) -> Column:

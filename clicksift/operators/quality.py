@@ -10,7 +10,8 @@ its reason, and a line that breaks none is valid:
    trimmed, or holds punctuation other than '-';
 5. ``app``     - ``appid`` or ``clienttype`` is not exactly 1, 2 or 3.
 
-Parameter keys are compared lower-cased.
+Parameter keys are compared lower-cased; a later piece overwrites an
+earlier one, and a piece without '=' is a key with an empty value.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, epoch_seconds_text_to_ms, local_day
-from clicksift.functions.params import parse_query_lowercase_keys
+from clicksift.functions.params import last_piece_value
 from clicksift.functions.text import BEACON_SEPARATOR_REGEX, is_blank, split_all, strip_ws
 
 BEACON_PATH_PREFIX = "/b.gif?"
@@ -42,14 +43,15 @@ def quality_gate(lines: DataFrame, day: str | dt.date, line_col: str = "line",
     ts_ms = epoch_seconds_text_to_ms(time_text)
     request = F.get(fields, 2)
     rest = F.substr(request, F.lit(len(BEACON_PATH_PREFIX) + 1))
-    staged = staged.withColumn(
-        "_p", F.when(request.startswith(BEACON_PATH_PREFIX), parse_query_lowercase_keys(rest)))
-    p = F.col("_p")
-    uuid = F.element_at(p, F.lit("uuid"))
-    bad_uuid = (~F.map_contains_key(p, F.lit("uuid")) | uuid.isNull()
-                | (F.length(strip_ws(uuid)) > UUID_MAX_LENGTH) | uuid.rlike(UUID_FORBIDDEN))
-    bad_app = (~F.coalesce(F.element_at(p, F.lit("appid")).isin(*ALLOWED_CODES), F.lit(False))
-               | ~F.coalesce(F.element_at(p, F.lit("clienttype")).isin(*ALLOWED_CODES), F.lit(False)))
+    # Only three keys matter, so their last values are read straight from
+    # the query text (keys compared lower-cased) instead of building a map.
+    staged = staged.select("*", *[
+        F.when(request.startswith(BEACON_PATH_PREFIX), last_piece_value(rest, k)).alias(f"_{k}")
+        for k in ("uuid", "appid", "clienttype")])
+    uuid = F.col("_uuid")
+    bad_uuid = (uuid.isNull() | (F.length(strip_ws(uuid)) > UUID_MAX_LENGTH) | uuid.rlike(UUID_FORBIDDEN))
+    bad_app = (~F.coalesce(F.col("_appid").isin(*ALLOWED_CODES), F.lit(False))
+               | ~F.coalesce(F.col("_clienttype").isin(*ALLOWED_CODES), F.lit(False)))
     reason = (F.when(is_blank(line) | (F.size(fields) < 3), F.lit("format"))
               .when(ts_ms.isNull() | (local_day(ts_ms, offset_hours) != day_lit), F.lit("day"))
               .when(~request.startswith(BEACON_PATH_PREFIX) | is_blank(rest), F.lit("request"))
