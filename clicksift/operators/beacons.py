@@ -196,3 +196,46 @@ def resolve_client_ip(events: DataFrame, client_key: str = "clientIp", out: str
     """The client's own address when given and not blank, else the envelope IP."""
     client = strip_ws(param(client_key))
     return events.withColumn(out, F.coalesce(empty_to_null(client), F.col("ip")))
+
+
+def filter_events(events: DataFrame, has_keys: list[str] | tuple[str, ...] = (),
+                  equals: dict[str, str] | None = None) -> DataFrame:
+    """Events carrying every key of ``has_keys`` (any value) whose
+    parameters equal the given values exactly."""
+    cond = F.lit(True)
+    for k in has_keys:
+        cond = cond & has_param(k)
+    for k, v in (equals or {}).items():
+        cond = cond & F.coalesce(param(k) == v, F.lit(False))
+    return events.filter(cond)
+
+
+def widen_events(events: DataFrame, columns: dict[str, str], default: str | None = None,
+                 keep_params: bool = True) -> DataFrame:
+    """Promote parameters to top-level columns (output name -> key), with
+    ``default`` for absent or NULL values.  Stored this way, reports read
+    only the columns they use, which a map column does not allow."""
+    cols = {name: (F.coalesce(param(key), F.lit(default)) if default is not None else param(key))
+            for name, key in columns.items()}
+    out = events.withColumns(cols)
+    return out if keep_params else out.drop("params")
+
+
+def label_events(events: DataFrame, kinds: DataFrame, alias_key: str = "en") -> DataFrame:
+    """Add ``kind_id`` and ``kind_name`` of each event's alias (NULL when
+    unknown) by a broadcast join to the small kind dimension."""
+    from clicksift.operators.geo import bounded_broadcast
+    dim = kinds.select(F.col("alias").alias("_alias"), "kind_id", "kind_name")
+    ev = events.withColumn("_alias_of_event", param(alias_key))
+    return (ev.join(bounded_broadcast(dim, 100_000), ev["_alias_of_event"] == dim["_alias"], "left")
+            .drop("_alias", "_alias_of_event"))
+
+
+def profile_fields(lines: DataFrame, sep: str, index: int, line_col: str = "line") -> DataFrame:
+    """Per line: the number of fields split on the literal ``sep`` (trailing
+    empty fields dropped) and the 1-based ``index``-th field (NULL when
+    absent)."""
+    import re as _re
+    fields = split_dropping_trailing(F.col(line_col), _re.escape(sep))
+    return lines.select(F.col(line_col), F.size(fields).alias("fields"),
+                        F.get(fields, index - 1).alias("field"))

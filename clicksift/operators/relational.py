@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksift.operators.geo import bounded_broadcast
+from clicksift.session import shared_dir
 
 # Row bound for the right side of a cross product: a cross product is only
 # built against a dimension of proven small size.
@@ -123,3 +124,98 @@ def word_counts(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
 
 def _literal_regex(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
+def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each group in ascending ``order`` (ties broken by
+    the remaining columns).  Planned as an aggregate of the minimum struct,
+    so a hot group ships one partial row per task."""
+    rest = [c for c in df.columns if c not in group and c not in order]
+    packed = F.min(F.struct(*[F.col(c) for c in list(order) + rest])).alias("_first")
+    return df.groupBy(*group).agg(packed).select(*group, "_first.*")
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows, also for tables with map columns (maps are compared
+    by their key-sorted entries)."""
+    maps = [f.name for f in df.schema.fields if f.dataType.typeName() == "map"]
+    if not maps:
+        return df.distinct()
+    keyed = df.withColumns({m: F.array_sort(F.map_entries(m)) for m in maps}).distinct()
+    return keyed.withColumns({m: F.map_from_entries(m) for m in maps}).select(*df.columns)
+
+
+def records_to_map(df: DataFrame, key: str, value: str, out: str = "record") -> DataFrame:
+    """Each record as a one-entry map ``{key value: value value}``."""
+    return df.select(F.create_map(F.col(key).cast("string"), F.col(value)).alias(out))
+
+
+_PAIR_SCHEMA = "kind string, part int, grp string, prev string, next string, n long"
+
+
+def _pairs_in_sorted_partition(batches):
+    """Neighbour pairs inside one partition sorted by (group, order...),
+    counted per Arrow batch, plus the partition's first and last row
+    (kind 'first' / 'last') for pairs that cross partition boundaries."""
+    import pandas as pd
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    prev_grp = prev_val = None
+    first = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        grp = pdf["_grp"].reset_index(drop=True)
+        val = pdf["_val"].reset_index(drop=True)
+        before_grp = pd.concat([pd.Series([prev_grp], dtype=object), grp.iloc[:-1]], ignore_index=True)
+        before_val = pd.concat([pd.Series([prev_val], dtype=object), val.iloc[:-1]], ignore_index=True)
+        if first is None:
+            first = (grp.iloc[0], val.iloc[0])
+        same = (grp == before_grp).to_numpy()
+        pairs = pd.DataFrame({"prev": before_val[same].to_numpy(), "next": val[same].to_numpy()})
+        if len(pairs):
+            counted = pairs.groupby(["prev", "next"], sort=False, dropna=False).size().reset_index(name="n")
+            counted["kind"] = "pair"
+            counted["part"] = part
+            counted["grp"] = None
+            yield counted[["kind", "part", "grp", "prev", "next", "n"]]
+        prev_grp, prev_val = grp.iloc[-1], val.iloc[-1]
+    if first is not None:
+        yield pd.DataFrame({"kind": ["first", "last"], "part": [part, part],
+                            "grp": [first[0], prev_grp], "prev": [None, None],
+                            "next": [first[1], prev_val], "n": [0, 0]})
+
+
+def adjacent_pair_counts(df: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+    """Counts of (previous value, value) over neighbouring rows of each
+    group, rows ordered by ``order``: columns ``prev``, ``next``, ``pairs``.
+
+    A window partitioned by the group would put a huge group into one task.
+    Instead the rows are range-partitioned and sorted on (group, order), so
+    a huge group is cut into several sorted runs; each task pairs the
+    neighbours of its run (a small pandas step over Arrow batches) and
+    reports its first and last row.  Pairs that cross a task boundary are
+    rebuilt from those boundary rows, two per task.  The per-task result is
+    checkpointed to the shared folder and read by both branches.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    rows = df.select(F.col(group).cast("string").alias("_grp"),
+                     *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                     F.col(value).cast("string").alias("_val"))
+    sort_cols = ["_grp"] + [f"_o{i}" for i in range(len(order))]
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    ordered = rows.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
+    steps = ordered.select("_grp", "_val").mapInPandas(_pairs_in_sorted_partition, _PAIR_SCHEMA)
+    steps = steps.checkpoint(eager=True)
+    inner = steps.filter(F.col("kind") == "pair").select("prev", "next", "n")
+    bounds = steps.filter(F.col("kind") != "pair")
+    w = Window.orderBy("part", "kind")
+    linked = (bounds.withColumn("_next_kind", F.lead("kind").over(w))
+              .withColumn("_next_grp", F.lead("grp").over(w))
+              .withColumn("_next_val", F.lead("next").over(w)))
+    crossing = linked.filter((F.col("kind") == "last") & (F.col("_next_kind") == "first")
+                             & (F.col("grp") == F.col("_next_grp"))).select(
+        F.col("next").alias("prev"), F.col("_next_val").alias("next"), F.lit(1).cast("long").alias("n"))
+    return inner.unionByName(crossing).groupBy("prev", "next").agg(F.sum("n").alias("pairs"))

@@ -7,12 +7,12 @@ one partial row per (task, session), never whole events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, local_day, local_hour
 from clicksift.operators.beacons import param
-from clicksift.session import shared_dir
+from clicksift.operators.relational import adjacent_pair_counts
 
 # Level bounds in milliseconds: a session shorter than the bound of a level
 # (and not shorter than the previous bound) falls in it; longer ones are G.
@@ -89,73 +89,15 @@ def content_session_events(events: DataFrame, key: str = "sessionId") -> DataFra
             .select("session_id", "ts_ms", param("contId").alias("cont_id")))
 
 
-_STEP_SCHEMA = ("kind string, part int, session_id string, from_cont string, "
-                "to_cont string, n long")
-
-
-def _steps_in_sorted_partition(batches):
-    """Adjacent-view pairs of one partition sorted by (session, time,
-    content), counted per batch, plus the partition's first and last view
-    (kind 'first' / 'last') for pairs that cross partition boundaries."""
-    import pandas as pd
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    prev_session = prev_cont = None
-    first = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        sid = pdf["session_id"].reset_index(drop=True)
-        cont = pdf["cont_id"].reset_index(drop=True)
-        before_sid = pd.concat([pd.Series([prev_session], dtype=object), sid.iloc[:-1]], ignore_index=True)
-        before_cont = pd.concat([pd.Series([prev_cont], dtype=object), cont.iloc[:-1]], ignore_index=True)
-        if first is None:
-            first = (sid.iloc[0], cont.iloc[0])
-        same = (sid == before_sid).to_numpy()
-        pairs = pd.DataFrame({"from_cont": before_cont[same].to_numpy(), "to_cont": cont[same].to_numpy()})
-        if len(pairs):
-            counted = pairs.groupby(["from_cont", "to_cont"], sort=False).size().reset_index(name="n")
-            counted["kind"] = "pair"
-            counted["part"] = part
-            counted["session_id"] = None
-            yield counted[["kind", "part", "session_id", "from_cont", "to_cont", "n"]]
-        prev_session, prev_cont = sid.iloc[-1], cont.iloc[-1]
-    if first is not None:
-        yield pd.DataFrame({"kind": ["first", "last"], "part": [part, part],
-                            "session_id": [first[0], prev_session], "from_cont": [None, None],
-                            "to_cont": [first[1], prev_cont], "n": [0, 0]})
-
-
 def page_transitions(events: DataFrame, key: str = "sessionId") -> DataFrame:
     """Counts of (previous content, next content) steps within sessions,
-    events ordered by time then content id.
-
-    Views are range-partitioned and sorted on (session, time, content), so
-    one enormous session is split over several tasks instead of landing in
-    one.  Each task pairs neighbours in its sorted run (Arrow batches, a
-    small pandas step) and reports its first and last view; a pair that
-    crosses a task boundary is recovered from those boundary rows, which
-    number two per task.  The per-task output is written to the shared
-    checkpoint folder once and read by both branches.
-    """
-    shared_dir(events.sparkSession)
-    views = content_session_events(events, key).select("session_id", "ts_ms", "cont_id")
-    order = ["session_id", "ts_ms", "cont_id"]
-    parts = events.sparkSession.sparkContext.defaultParallelism
-    ordered = views.repartitionByRange(max(parts, 1), *order).sortWithinPartitions(*order)
-    steps = ordered.mapInPandas(_steps_in_sorted_partition, _STEP_SCHEMA).checkpoint(eager=True)
-    inner = steps.filter(F.col("kind") == "pair").select("from_cont", "to_cont", "n")
-    bounds = steps.filter(F.col("kind") != "pair")
-    # Two rows per task: the window over them is bounded by the task count.
-    w = Window.orderBy("part", "kind")
-    linked = bounds.withColumn("_next_kind", F.lead("kind").over(w)).withColumn(
-        "_next_session", F.lead("session_id").over(w)).withColumn("_next_cont", F.lead("to_cont").over(w))
-    crossing = linked.filter((F.col("kind") == "last") & (F.col("_next_kind") == "first")
-                             & (F.col("session_id") == F.col("_next_session"))).select(
-        F.col("to_cont").alias("from_cont"), F.col("_next_cont").alias("to_cont"), F.lit(1).cast("long").alias("n"))
-    return (inner.unionByName(crossing).groupBy("from_cont", "to_cont")
-            .agg(F.sum("n").alias("transitions")))
+    events ordered by time then content id.  See
+    :func:`clicksift.operators.relational.adjacent_pair_counts` for how a
+    huge session is spread over tasks."""
+    views = content_session_events(events, key)
+    counts = adjacent_pair_counts(views, "session_id", ["ts_ms", "cont_id"], "cont_id")
+    return counts.select(F.col("prev").alias("from_cont"), F.col("next").alias("to_cont"),
+                         F.col("pairs").alias("transitions"))
 
 
 def session_landing_pages(events: DataFrame, key: str = "sessionId") -> DataFrame:

@@ -23,6 +23,10 @@ from clicksift.sinks import keyed, text
 from clicksift.sources.tables import read_table
 
 REGION_KEY = ["day", "country", "province"]
+# Parameters most reports read, stored as their own columns so that a
+# report scans only what it needs (a map column cannot be pruned by key).
+HOT_KEYS = {"en": "en", "uuid": "uuid", "session_id": "sessionId", "cont_id": "contId",
+            "app_id": "appId", "user_id": "userId", "bc_person": "bc_person", "c_id": "c_id"}
 
 
 def store_events(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -31,7 +35,7 @@ def store_events(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     only the columns and days they need.  Reruns replace the days they
     touch."""
     path = os.path.join(out_dir, "events")
-    events = B.with_local_day(B.parse_beacons(beacon_lines(spark, data_dir)))
+    events = B.widen_events(B.with_local_day(B.parse_beacons(beacon_lines(spark, data_dir))), HOT_KEYS)
     text.write_partitioned_table(events.repartition("day"), path, ["day"])
     return path
 
