@@ -163,6 +163,25 @@ def _regex_literal(text: str) -> str:
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
 
 
+def selected_params(query: Column, keys: list[str] | tuple[str, ...],
+                    null_literal_to_null: bool = True) -> Column:
+    """The lenient parameter map restricted to ``keys``, read straight from
+    the query text: a key is present when some piece is ``key=...``, and its
+    value is the last such piece's, decoded.  For reports that need a few
+    keys this skips building and decoding the full map; the entries equal
+    those of :func:`parse_query_lenient` for the same keys."""
+    entries = []
+    for k in keys:
+        found = F.regexp_extract_all(query, F.lit(rf"(?:^|&){_regex_literal(k)}=([^&]*)"), 1)
+        value = _lenient_value(F.try_element_at(found, F.lit(-1)), null_literal_to_null)
+        entries.append(F.struct(F.lit(k).alias("key"), value.alias("value"),
+                                (F.size(found) > 0).alias("present")))
+    if not entries:
+        return empty_string_map()
+    kept = F.filter(F.array(*entries), lambda e: e["present"])
+    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"])))
+
+
 def merge_maps_right_wins(left: Column, right: Column) -> Column:
     """``left`` with every entry of ``right`` put over it."""
     def step(acc: Column, e: Column) -> Column:

@@ -48,7 +48,8 @@ def _carry(lines: DataFrame, line_col: str, keep_line: bool) -> list[str]:
     return [c for c in lines.columns if c != line_col or keep_line]
 
 
-def parse_beacons(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
+def parse_beacons(lines: DataFrame, line_col: str = "line", keep_line: bool = False,
+                  keys: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Lenient parser.
 
     Fields are split on the literal ``^A`` (extra fields ignored).  A blank
@@ -56,6 +57,10 @@ def parse_beacons(lines: DataFrame, line_col: str = "line", keep_line: bool = Fa
     IP is the trimmed first field (empty becomes NULL).  The time must be
     digits with an optional fraction; otherwise ``'time'``.  Parameters
     follow :func:`clicksift.functions.params.parse_query_lenient`.
+
+    With ``keys`` the parameter map holds only those keys (same entries as
+    the full map for them), read with one scan per key: reports that use a
+    handful of parameters skip parsing and decoding the rest.
     """
     carry = _carry(lines, line_col, keep_line)
     staged = lines.select(*carry, split_all(F.col(line_col), BEACON_SEPARATOR_REGEX).alias("_f"),
@@ -67,7 +72,11 @@ def parse_beacons(lines: DataFrame, line_col: str = "line", keep_line: bool = Fa
         *carry, bad.alias("_bad"),
         empty_to_null(strip_ws(field(F.col("_f"), 1))).alias("ip"),
         ts_ms.alias("ts_ms"), path.alias("path"), query.alias("_query"))
-    staged = P.with_lenient_params(staged, F.col("_query"), "params")
+    if keys is None:
+        staged = P.with_lenient_params(staged, F.col("_query"), "params")
+    else:
+        staged = staged.withColumn("params", F.when(F.col("_query").isNotNull(),
+                                                    P.selected_params(F.col("_query"), list(keys))))
     staged = staged.withColumn("params", F.coalesce(F.col("params"), empty_params())).drop("_query")
     return _finish(staged, carry)
 

@@ -20,13 +20,20 @@ from clicksift.plans.inputs import beacon_lines, events, located_events, parsed_
 from clicksift.sources.tables import read_table
 
 
+# Parameters read by the session and moderation reports (the parser then
+# scans only these keys instead of building the whole parameter map).
+SESSION_KEYS = ["sessionId"]
+CONTENT_SESSION_KEYS = ["sessionId", "en", "contId"]
+MODERATION_KEYS = ["en", "bc_person", "bc_status", "c_id"]
+
+
 def region_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per country, province and local day, from raw lines."""
-    return T.region_daily_counts(located_events(spark, data_dir))
+    return T.region_daily_counts(located_events(spark, data_dir, keys=["en"]))
 
 
 def region_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.region_daily_users(located_events(spark, data_dir))
+    return T.region_daily_users(located_events(spark, data_dir, keys=["en", "uuid"]))
 
 
 def parse_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +58,7 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct envelope IP texts with validity and numeric value."""
-    ips = (parsed_events(spark, data_dir)
+    ips = (parsed_events(spark, data_dir, keys=[])
            .filter(F.col("parse_error").isNull() | (F.col("parse_error") != "format"))
            .select("ip").filter(F.col("ip").isNotNull()).distinct())
     return ips.select("ip", is_valid_ipv4(F.col("ip")).alias("valid"),
@@ -59,12 +66,12 @@ def normalize_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return located_events(spark, data_dir).select(
+    return located_events(spark, data_dir, keys=[]).select(
         "file_name", "ip", "ts_ms", "country", "province", "city")
 
 
 def resolve_client_geo(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = B.resolve_client_ip(events(spark, data_dir))
+    ev = B.resolve_client_ip(events(spark, data_dir, keys=["clientIp"]))
     located = G.geo_enrich(ev, read_table(spark, data_dir, "ip_city_ranges"), ip_col="client_ip")
     return located.groupBy("country", "province").agg(F.count(F.lit(1)).alias("events"))
 
@@ -89,31 +96,31 @@ def content_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.daily_pv_uv(events(spark, data_dir))
+    return T.daily_pv_uv(events(spark, data_dir, keys=["en", "appId", "uuid"]))
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.hourly_traffic(events(spark, data_dir))
+    return T.hourly_traffic(events(spark, data_dir, keys=["uuid"]))
 
 
 def top_contents_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.top_contents_daily(events(spark, data_dir))
+    return T.top_contents_daily(events(spark, data_dir, keys=["en", "contId"]))
 
 
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.unique_visitors(events(spark, data_dir))
+    return T.unique_visitors(events(spark, data_dir, keys=["uuid"]))
 
 
 def approx_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.approx_daily_uv(events(spark, data_dir))
+    return T.approx_daily_uv(events(spark, data_dir, keys=["uuid"]))
 
 
 def approx_content_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.approx_content_uv(events(spark, data_dir))
+    return T.approx_content_uv(events(spark, data_dir, keys=["contId", "uuid"]))
 
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.late_event_counts(events(spark, data_dir))
+    return T.late_event_counts(events(spark, data_dir, keys=[]))
 
 
 def event_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,63 +128,63 @@ def event_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_menu_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.source_menu_check(events(spark, data_dir))
+    return T.source_menu_check(events(spark, data_dir, keys=["srcContId", "menuId"]))
 
 
 def label_event_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.label_event_kinds(events(spark, data_dir), read_table(spark, data_dir, "event_kinds"))
+    return T.label_event_kinds(events(spark, data_dir, keys=["en"]), read_table(spark, data_dir, "event_kinds"))
 
 
 # ---------------------------------------------------------------- sessions
 
 def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.session_lengths(events(spark, data_dir))
+    return S.session_lengths(events(spark, data_dir, keys=SESSION_KEYS))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.session_summary(S.session_lengths(events(spark, data_dir)))
+    return S.session_summary(S.session_lengths(events(spark, data_dir, keys=SESSION_KEYS)))
 
 
 def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per length level A-G (the summary is :func:`session_summary`)."""
-    return S.session_levels(S.session_lengths(events(spark, data_dir)))
+    return S.session_levels(S.session_lengths(events(spark, data_dir, keys=SESSION_KEYS)))
 
 
 def session_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.session_hourly(events(spark, data_dir))
+    return S.session_hourly(events(spark, data_dir, keys=SESSION_KEYS))
 
 
 def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.session_length_quantiles(S.session_lengths(events(spark, data_dir)))
+    return S.session_length_quantiles(S.session_lengths(events(spark, data_dir, keys=SESSION_KEYS)))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.page_transitions(events(spark, data_dir))
+    return S.page_transitions(events(spark, data_dir, keys=CONTENT_SESSION_KEYS))
 
 
 def session_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.session_landing_pages(events(spark, data_dir))
+    return S.session_landing_pages(events(spark, data_dir, keys=CONTENT_SESSION_KEYS))
 
 
 # -------------------------------------------------------------- moderation
 
 def auditor_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.auditor_daily_counts(events(spark, data_dir))
+    return M.auditor_daily_counts(events(spark, data_dir, keys=M.REQUIRED_FIELDS + ["is_bc_review"]))
 
 
 def filter_moderation_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.moderation_events(events(spark, data_dir))
+    return M.moderation_events(events(spark, data_dir, keys=MODERATION_KEYS))
 
 
 def moderation_item_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.item_status(events(spark, data_dir))
+    return M.item_status(events(spark, data_dir, keys=MODERATION_KEYS))
 
 
 # ------------------------------------------------------------ visitor sets
 
 def _monthly_visitors(spark: SparkSession, data_dir: str, month: str,
                       event_type: str | None = None, drop_null: bool = True) -> DataFrame:
-    ev = events(spark, data_dir)
+    ev = events(spark, data_dir, keys=["uuid", "en"])
     if event_type is not None:
         ev = ev.filter(B.param("en") == event_type)
     ev = ev.select(B.param("uuid").alias("uuid"),
@@ -206,34 +213,34 @@ def new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- periods
 
 def event_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PD.time_formats(events(spark, data_dir))
+    return PD.time_formats(events(spark, data_dir, keys=[]))
 
 
 def parse_exp_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    values = (events(spark, data_dir).select(B.param("expDate").alias("exp_date"))
+    values = (events(spark, data_dir, keys=["expDate"]).select(B.param("expDate").alias("exp_date"))
               .filter(F.col("exp_date").isNotNull()).distinct())
     return PD.parse_dates(values, "exp_date")
 
 
 def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PD.calendar_attributes(PD.event_days(events(spark, data_dir)))
+    return PD.calendar_attributes(PD.event_days(events(spark, data_dir, keys=[])))
 
 
 def week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PD.week_bounds(PD.event_days(events(spark, data_dir)))
+    return PD.week_bounds(PD.event_days(events(spark, data_dir, keys=[])))
 
 
 def month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PD.month_bounds(PD.event_days(events(spark, data_dir)))
+    return PD.month_bounds(PD.event_days(events(spark, data_dir, keys=[])))
 
 
 def events_relative_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PD.select_relative_day(events(spark, data_dir), "2024-03-01", -1).select(
+    return PD.select_relative_day(events(spark, data_dir, keys=["en"]), "2024-03-01", -1).select(
         "file_name", "ts_ms", B.param("en").alias("en"))
 
 
 def daily_activity_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PD.daily_counts_on_spine(events(spark, data_dir),
+    return PD.daily_counts_on_spine(events(spark, data_dir, keys=[]),
                                     PD.date_spine(spark, "2024-03-10", "2023-12-20"))
 
 
@@ -248,7 +255,7 @@ def events_to_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routed_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.routable_events(events(spark, data_dir))
+    return X.routable_events(events(spark, data_dir, keys=["en"]))
 
 
 def wide_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +265,6 @@ def wide_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (arrival month, user id) pairs, read in one scan."""
     uid = B.param("userId")
-    return (events(spark, data_dir).filter(uid.isNotNull() & (uid != ""))
+    return (events(spark, data_dir, keys=["userId"]).filter(uid.isNotNull() & (uid != ""))
             .select(F.substr("file_name", F.lit(1), F.lit(6)).alias("month"), uid.alias("user_id"))
             .distinct())

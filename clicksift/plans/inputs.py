@@ -15,17 +15,18 @@ def beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_cpu(read_table(spark, data_dir, "beacon_lines"))
 
 
-def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every beacon line parsed with the lenient rules."""
-    return parse_beacons(beacon_lines(spark, data_dir))
+def parsed_events(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
+    """Every beacon line parsed with the lenient rules; with ``keys`` the
+    parameter map holds only those keys (see ``parse_beacons``)."""
+    return parse_beacons(beacon_lines(spark, data_dir), keys=keys)
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
+def events(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
     """Good events (no parse error), repeats kept."""
-    return good_events(parsed_events(spark, data_dir))
+    return good_events(parsed_events(spark, data_dir, keys))
 
 
-def located_events(spark: SparkSession, data_dir: str, ip_col: str = "ip") -> DataFrame:
+def located_events(spark: SparkSession, data_dir: str, ip_col: str = "ip", keys=None) -> DataFrame:
     """Good events with country, province and city of ``ip_col``."""
-    return geo_enrich(events(spark, data_dir), read_table(spark, data_dir, "ip_city_ranges"),
+    return geo_enrich(events(spark, data_dir, keys), read_table(spark, data_dir, "ip_city_ranges"),
                       ip_col=ip_col)

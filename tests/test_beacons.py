@@ -124,3 +124,14 @@ def test_no_double_parse_in_plan(spark, small_dir):
     # The parameter scan appears in one operator only: filters stay above it.
     blocks = [block for block in plan.split("\n\n") if "regexp_extract_all(" in block]
     assert len(blocks) == 1
+
+
+def test_selected_keys_equal_full_map(spark, odd_dir):
+    lines = spark.read.parquet(os.path.join(odd_dir, "beacon_lines.parquet"))
+    keys = ["en", "uuid", "sessionId", "contId", "clientIp", "UUID", "url", "absent"]
+    full = {(r["file_name"], r["line"]): r for r in B.parse_beacons(lines, keep_line=True).collect()}
+    for r in B.parse_beacons(lines, keep_line=True, keys=keys).collect():
+        f = full[(r["file_name"], r["line"])]
+        assert r["parse_error"] == f["parse_error"]
+        want = None if f["params"] is None else {k: v for k, v in f["params"].items() if k in keys}
+        assert (None if r["params"] is None else dict(r["params"])) == want
