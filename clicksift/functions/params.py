@@ -166,20 +166,23 @@ def _regex_literal(text: str) -> str:
 def selected_params(query: Column, keys: list[str] | tuple[str, ...],
                     null_literal_to_null: bool = True) -> Column:
     """The lenient parameter map restricted to ``keys``, read straight from
-    the query text: a key is present when some piece is ``key=...``, and its
-    value is the last such piece's, decoded.  For reports that need a few
-    keys this skips building and decoding the full map; the entries equal
-    those of :func:`parse_query_lenient` for the same keys."""
-    entries = []
-    for k in keys:
-        found = F.regexp_extract_all(query, F.lit(rf"(?:^|&){_regex_literal(k)}=([^&]*)"), 1)
-        value = _lenient_value(F.try_element_at(found, F.lit(-1)), null_literal_to_null)
-        entries.append(F.struct(F.lit(k).alias("key"), value.alias("value"),
-                                (F.size(found) > 0).alias("present")))
-    if not entries:
+    the query text.  A value never holds '&', so with '&' put in front of
+    the query every piece starts with '&': the key is present when
+    ``&key=`` occurs, and its last piece's value is the text after the last
+    ``&key=`` up to the next '&'.  Plain string searches (no regular
+    expression, no lambda); the entries equal those of
+    :func:`parse_query_lenient` for the same keys."""
+    if not keys:
         return empty_string_map()
-    kept = F.filter(F.array(*entries), lambda e: e["present"])
-    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"])))
+    q = F.concat(F.lit("&"), query)
+    maps = []
+    for k in keys:
+        marker = f"&{k}="
+        raw = F.substring_index(F.substring_index(q, marker, -1), "&", 1)
+        maps.append(F.when(F.instr(q, marker) > 0,
+                           F.create_map(F.lit(k), _lenient_value(raw, null_literal_to_null)))
+                    .otherwise(empty_string_map()))
+    return maps[0] if len(maps) == 1 else F.map_concat(*maps)
 
 
 def merge_maps_right_wins(left: Column, right: Column) -> Column:

@@ -59,8 +59,8 @@ def parse_beacons(lines: DataFrame, line_col: str = "line", keep_line: bool = Fa
     follow :func:`clicksift.functions.params.parse_query_lenient`.
 
     With ``keys`` the parameter map holds only those keys (same entries as
-    the full map for them), read with one scan per key: reports that use a
-    handful of parameters skip parsing and decoding the rest.
+    the full map for them), found by plain string search: reports that use
+    a handful of parameters skip parsing and decoding the rest.
     """
     carry = _carry(lines, line_col, keep_line)
     staged = lines.select(*carry, split_all(F.col(line_col), BEACON_SEPARATOR_REGEX).alias("_f"),

@@ -25,7 +25,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     already has at least as many splits as cores and is left as it is, so
     no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A client-only session (Spark Connect) exposes no split count; the
+        # server plans the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
