@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,40 +154,6 @@ def records_to_map(df: DataFrame, key: str, value: str, out: str = "record") ->
 _PAIR_SCHEMA = "kind string, part int, grp string, prev string, next string, n long"
 
 
-def _pairs_in_sorted_partition(batches):
-    """Neighbour pairs inside one partition sorted by (group, order...),
-    counted per Arrow batch, plus the partition's first and last row
-    (kind 'first' / 'last') for pairs that cross partition boundaries."""
-    import pandas as pd
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    prev_grp = prev_val = None
-    first = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        grp = pdf["_grp"].reset_index(drop=True)
-        val = pdf["_val"].reset_index(drop=True)
-        before_grp = pd.concat([pd.Series([prev_grp], dtype=object), grp.iloc[:-1]], ignore_index=True)
-        before_val = pd.concat([pd.Series([prev_val], dtype=object), val.iloc[:-1]], ignore_index=True)
-        if first is None:
-            first = (grp.iloc[0], val.iloc[0])
-        same = (grp == before_grp).to_numpy()
-        pairs = pd.DataFrame({"prev": before_val[same].to_numpy(), "next": val[same].to_numpy()})
-        if len(pairs):
-            counted = pairs.groupby(["prev", "next"], sort=False, dropna=False).size().reset_index(name="n")
-            counted["kind"] = "pair"
-            counted["part"] = part
-            counted["grp"] = None
-            yield counted[["kind", "part", "grp", "prev", "next", "n"]]
-        prev_grp, prev_val = grp.iloc[-1], val.iloc[-1]
-    if first is not None:
-        yield pd.DataFrame({"kind": ["first", "last"], "part": [part, part],
-                            "grp": [first[0], prev_grp], "prev": [None, None],
-                            "next": [first[1], prev_val], "n": [0, 0]})
-
-
 def adjacent_pair_counts(df: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
     """Counts of (previous value, value) over neighbouring rows of each
     group, rows ordered by ``order``: columns ``prev``, ``next``, ``pairs``.
@@ -199,6 +166,41 @@ def adjacent_pair_counts(df: DataFrame, group: str, order: Sequence[str], value:
     rebuilt from those boundary rows, two per task.  The per-task result is
     checkpointed to the shared folder and read by both branches.
     """
+    # Defined here so that it is shipped to Python workers by value: the
+    # workers need pandas and pyspark only, not this package.
+    def pairs_in_sorted_partition(batches):
+        """Neighbour pairs inside one partition sorted by (group, order...),
+        counted per Arrow batch, plus the partition's first and last row
+        (kind 'first' / 'last') for pairs that cross partition boundaries."""
+        import pandas as pd
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        prev_grp = prev_val = None
+        first = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            grp = pdf["_grp"].reset_index(drop=True)
+            val = pdf["_val"].reset_index(drop=True)
+            before_grp = pd.concat([pd.Series([prev_grp], dtype=object), grp.iloc[:-1]], ignore_index=True)
+            before_val = pd.concat([pd.Series([prev_val], dtype=object), val.iloc[:-1]], ignore_index=True)
+            if first is None:
+                first = (grp.iloc[0], val.iloc[0])
+            same = (grp == before_grp).to_numpy()
+            pairs = pd.DataFrame({"prev": before_val[same].to_numpy(), "next": val[same].to_numpy()})
+            if len(pairs):
+                counted = pairs.groupby(["prev", "next"], sort=False, dropna=False).size().reset_index(name="n")
+                counted["kind"] = "pair"
+                counted["part"] = part
+                counted["grp"] = None
+                yield counted[["kind", "part", "grp", "prev", "next", "n"]]
+            prev_grp, prev_val = grp.iloc[-1], val.iloc[-1]
+        if first is not None:
+            yield pd.DataFrame({"kind": ["first", "last"], "part": [part, part],
+                                "grp": [first[0], prev_grp], "prev": [None, None],
+                                "next": [first[1], prev_val], "n": [0, 0]})
+
     spark = df.sparkSession
     shared_dir(spark)
     rows = df.select(F.col(group).cast("string").alias("_grp"),
@@ -206,9 +208,13 @@ def adjacent_pair_counts(df: DataFrame, group: str, order: Sequence[str], value:
                      F.col(value).cast("string").alias("_val"))
     sort_cols = ["_grp"] + [f"_o{i}" for i in range(len(order))]
     parts = max(spark.sparkContext.defaultParallelism, 1)
+    # Kept for the two passes below (range-bound sampling, then the sorted
+    # runs) so the input is computed once; dropped after the checkpoint.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = rows.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
-    steps = ordered.select("_grp", "_val").mapInPandas(_pairs_in_sorted_partition, _PAIR_SCHEMA)
+    steps = ordered.select("_grp", "_val").mapInPandas(pairs_in_sorted_partition, _PAIR_SCHEMA)
     steps = steps.checkpoint(eager=True)
+    rows.unpersist()
     inner = steps.filter(F.col("kind") == "pair").select("prev", "next", "n")
     bounds = steps.filter(F.col("kind") != "pair")
     w = Window.orderBy("part", "kind")
