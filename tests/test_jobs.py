@@ -65,3 +65,20 @@ def test_versions_and_tables(spark, small_dir, tmp_path):
     assert any(d.startswith("day=") for d in os.listdir(path))
     wide = jobs.wide_events(spark, small_dir, out)
     assert spark.read.parquet(wide).select("qualifier").distinct().count() == 15
+
+
+def test_text_reports_and_summaries(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    path = jobs.content_report(spark, small_dir, out)
+    assert spark.read.text(path).count() == beacon_queries.content_traffic_report(spark, small_dir).count()
+    tags = jobs.shop_tags(spark, small_dir, out)
+    for r in spark.read.text(tags).collect():
+        shop, listed = r["value"].split("\t")
+        assert shop and listed
+    levels, summary = jobs.session_report(spark, small_dir)
+    row = summary.first()
+    assert row["sessions"] == levels.agg(F.sum("sessions")).first()[0]
+    rejected = spark.read.parquet(jobs.rejected_lines(spark, small_dir, out))
+    assert set(r["parse_error"] for r in rejected.collect()) <= {"format", "time"}
+    words = jobs.vocabulary_size(spark, small_dir)
+    assert words > 0
