@@ -119,12 +119,17 @@ def routed_events(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 
 
 def wide_events(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Wide rows as long-form cells, upserted into a versioned keyed store."""
-    root = os.path.join(out_dir, "wide_events")
+    """Wide rows as long-form cells ``(row_key, family, qualifier, value,
+    version)`` in a store partitioned by the day that leads each row key.
+    A rerun rewrites only the days it exports (dynamic partition
+    overwrite), so the store is never rewritten whole and repeated exports
+    of the same events leave it unchanged."""
+    path = os.path.join(out_dir, "wide_events")
     wide = beacon_queries.wide_event_export(spark, data_dir)
-    cells = X.wide_to_cells(wide, F.lit(0).cast("long"))
-    versions = keyed.committed_versions(spark, root)
-    return keyed.upsert_version(spark, root, cells, C.CELL_KEY, (versions[-1] + 1) if versions else 0)
+    cells = X.wide_to_cells(wide, F.lit(0).cast("long")).withColumn(
+        "day", F.substr("row_key", F.lit(1), F.lit(8)))
+    text.write_partitioned_table(cells.repartition("day"), path, ["day"])
+    return path
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> int:

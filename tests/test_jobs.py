@@ -64,7 +64,11 @@ def test_versions_and_tables(spark, small_dir, tmp_path):
     path = jobs.routed_events(spark, small_dir, out)
     assert any(d.startswith("day=") for d in os.listdir(path))
     wide = jobs.wide_events(spark, small_dir, out)
-    assert spark.read.parquet(wide).select("qualifier").distinct().count() == 15
+    first = spark.read.parquet(wide).count()
+    jobs.wide_events(spark, small_dir, out)
+    stored = spark.read.parquet(wide)
+    assert stored.count() == first
+    assert stored.select("qualifier").distinct().count() == 15
 
 
 def test_text_reports_and_summaries(spark, small_dir, tmp_path):
