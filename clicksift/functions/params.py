@@ -137,6 +137,31 @@ def with_lenient_params(df, query: Column, out: str, null_literal_to_null: bool
         F.col("_pk"), F.col("_pv"), null_literal_to_null))).drop("_pk", "_pv")
 
 
+def with_strict_params(df, query: Column, out: str):
+    """Add column ``out`` holding the strict parameter map of ``query``
+    (NULL query gives NULL).
+
+    The pieces with '=' and a non-empty key come from two regular
+    expression scans; one filter drops those with a stray '%' or a blank
+    decoded value; the kept arrays then go through the same "last wins"
+    resolution as the lenient map (direct when no key repeats).  Each
+    array is computed once in its own projection.
+    """
+    keys, raws = lenient_pieces(query)
+    staged = df.withColumn("_pz", F.arrays_zip(keys.alias("k"), raws.alias("v")))
+
+    def usable(e: Column) -> Column:
+        raw = e["v"]
+        decoded = F.when(_needs_decoding(raw), F.try_url_decode(raw)).otherwise(raw)
+        return ~has_stray_percent(raw) & ~F.coalesce(decoded, F.lit("")).rlike(r"^\s*$")
+
+    staged = staged.withColumn("_pz", F.filter(F.col("_pz"), usable))
+    staged = staged.withColumns({"_pk": F.transform(F.col("_pz"), lambda e: e["k"]),
+                                 "_pv": F.transform(F.col("_pz"), lambda e: e["v"])}).drop("_pz")
+    return staged.withColumn(out, F.when(F.col("_pk").isNotNull(), lenient_map(
+        F.col("_pk"), F.col("_pv"), null_literal_to_null=False))).drop("_pk", "_pv")
+
+
 def parse_query_strict(query: Column) -> Column:
     """Strict rules: also skip pieces whose value holds a stray '%' or whose
     decoded value is empty or white space.  'null' stays the text 'null'."""

@@ -94,11 +94,12 @@ def parse_beacons_strict(lines: DataFrame, line_col: str = "line", keep_line: bo
     bad = F.size("_f") != 3
     ts_ms = epoch_seconds_text_to_ms(strip_ws(field(F.col("_f"), 2)))
     path, query = _split_request(field(F.col("_f"), 3))
-    params = F.when(query.isNull(), empty_params()).otherwise(P.parse_query_strict(query))
     staged = staged.select(
         *carry, bad.alias("_bad"),
         empty_to_null(strip_ws(field(F.col("_f"), 1))).alias("_envelope_ip"),
-        ts_ms.alias("ts_ms"), path.alias("path"), params.alias("params"))
+        ts_ms.alias("ts_ms"), path.alias("path"), query.alias("_query"))
+    staged = P.with_strict_params(staged, F.col("_query"), "params")
+    staged = staged.withColumn("params", F.coalesce(F.col("params"), empty_params())).drop("_query")
     staged = staged.withColumn(
         "ip", F.coalesce(F.element_at("params", F.lit("ip")), F.col("_envelope_ip"))).drop("_envelope_ip")
     return _finish(staged, carry)
