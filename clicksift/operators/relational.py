@@ -10,7 +10,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksift.operators.geo import bounded_broadcast
 from clicksift.session import shared_dir
 
 # Row bound for the right side of a cross product: a cross product is only
