@@ -93,9 +93,9 @@ def routable_events(events: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOUR
             .filter(F.col("en").isNotNull()))
 
 
-def write_routed(df: DataFrame, path: str, route_cols=("day", "en")) -> None:
-    """One folder per route value; rows are shuffled by route first so each
-    folder is written by few tasks (with adaptive execution splitting a
-    hot route)."""
-    (df.repartition(*route_cols).write.mode("overwrite")
+def write_routed(df: DataFrame, path: str, route_cols=("day", "en"), spread_cols=("ts_ms",)) -> None:
+    """One folder per route value.  Rows are range-partitioned on the route
+    and then ``spread_cols``, so each task writes few folders and a hot
+    route (most events are page views) is split over several tasks."""
+    (df.repartitionByRange(*route_cols, *spread_cols).write.mode("overwrite")
      .partitionBy(*route_cols).parquet(path))

@@ -36,7 +36,7 @@ def store_events(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     touch."""
     path = os.path.join(out_dir, "events")
     events = B.widen_events(B.with_local_day(B.parse_beacons(beacon_lines(spark, data_dir))), HOT_KEYS)
-    text.write_partitioned_table(events.repartition("day"), path, ["day"])
+    text.write_partitioned_table(events, path, ["day"], spread_cols=["ts_ms"])
     return path
 
 
@@ -82,7 +82,7 @@ def monthly_users(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     rerun overwrites the months it touches instead of appending."""
     path = os.path.join(out_dir, "monthly_users")
     pairs = beacon_queries.monthly_users_load(spark, data_dir)
-    text.write_partitioned_table(pairs.repartition("month"), path, ["month"])
+    text.write_partitioned_table(pairs, path, ["month"], spread_cols=["user_id"])
     return path
 
 
@@ -128,7 +128,7 @@ def wide_events(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     wide = beacon_queries.wide_event_export(spark, data_dir)
     cells = X.wide_to_cells(wide, F.lit(0).cast("long")).withColumn(
         "day", F.substr("row_key", F.lit(1), F.lit(8)))
-    text.write_partitioned_table(cells.repartition("day"), path, ["day"])
+    text.write_partitioned_table(cells, path, ["day"], spread_cols=["row_key"])
     return path
 
 

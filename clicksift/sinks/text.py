@@ -20,8 +20,19 @@ def write_tuple_text(df: DataFrame, path: str, key_cols: list[str], value_col: s
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def write_partitioned_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned_table(df: DataFrame, path: str, partition_cols: list[str],
+                            spread_cols: list[str] | None = None) -> None:
     """Write partitioned Parquet; a rerun replaces only the partitions it
-    contains (dynamic partition overwrite) instead of appending."""
+    contains (dynamic partition overwrite) instead of appending.
+
+    With ``spread_cols`` the rows are first range-partitioned on the
+    partition columns followed by the spread columns: each task then holds
+    a contiguous slice, so it writes files for few partition values, and a
+    hot partition value (one busy day or event type) is cut over several
+    tasks instead of landing in one, as hash-partitioning on the partition
+    columns alone would do.
+    """
+    if spread_cols:
+        df = df.repartitionByRange(*partition_cols, *spread_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
