@@ -206,7 +206,8 @@ def adjacent_pair_counts(df: DataFrame, group: str, order: Sequence[str], value:
                      *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                      F.col(value).cast("string").alias("_val"))
     sort_cols = ["_grp"] + [f"_o{i}" for i in range(len(order))]
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions", "1")), 1)
     # Kept for the two passes below (range-bound sampling, then the sorted
     # runs) so the input is computed once; dropped after the checkpoint.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
