@@ -64,6 +64,14 @@ def product_order_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.product_sums(parse_order_lines(spark, data_dir))
 
 
+def product_totals_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored running totals per product plus the sums of all order lines
+    (new products start from zero): the batch form of the streaming
+    product-totals job."""
+    return O.add_to_totals(read_table(spark, data_dir, "product_totals"),
+                           O.product_sums(parse_order_lines(spark, data_dir)))
+
+
 def values_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered quantities per product, sorted."""
     return O.quantities_per_product(parse_order_lines(spark, data_dir))
