@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from clicksift.operators import beacons as B
 from clicksift.operators import cells as C
 from clicksift.operators import export as X
+from clicksift.operators import geo as G
 from clicksift.operators import moderation as M
 from clicksift.operators import quality as QG
 from clicksift.operators import relational as R
 from clicksift.operators import sessions as S
+from clicksift.operators import traffic as T
 from clicksift.plans import beacon_queries, side_queries
 from clicksift.plans.inputs import beacon_lines
 from clicksift.sinks import keyed, text
-from clicksift.sources.tables import read_table
+from clicksift.sources.tables import read_table, spread_for_cpu
+from clicksift.sources.text import scan_archive
 
 REGION_KEY = ["day", "country", "province"]
 # Parameters most reports read, stored as their own columns so that a
@@ -57,6 +60,22 @@ def region_report(spark: SparkSession, data_dir: str, out_dir: str,
     return path
 
 
+def region_report_from_files(spark: SparkSession, line_paths: list[str], ranges_path: str,
+                             out_dir: str, table: str | None = None) -> str:
+    """The regional report from raw collector text files (one beacon per
+    line; the file name is kept), upserted like :func:`region_report`."""
+    lines = spread_for_cpu(scan_archive(spark, line_paths))
+    located = G.geo_enrich(B.good_events(B.parse_beacons(lines, keys=["en"])),
+                           spark.read.parquet(ranges_path))
+    counts = T.region_daily_counts(located).select(*REGION_KEY, "events")
+    root = os.path.join(out_dir, "region_daily_report")
+    versions = keyed.committed_versions(spark, root)
+    path = keyed.upsert_version(spark, root, counts, REGION_KEY, (versions[-1] + 1) if versions else 0)
+    if table:
+        keyed.point_table(spark, table, path)
+    return path
+
+
 def content_report(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     path = os.path.join(out_dir, "content_traffic")
     text.write_tab_text(beacon_queries.content_traffic_report(spark, data_dir), path)

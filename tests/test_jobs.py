@@ -86,3 +86,20 @@ def test_text_reports_and_summaries(spark, small_dir, tmp_path):
     assert set(r["parse_error"] for r in rejected.collect()) <= {"format", "time"}
     words = jobs.vocabulary_size(spark, small_dir)
     assert words > 0
+
+
+def test_region_report_from_text_files(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(os.path.join(small_dir, "beacon_lines.parquet")).collect()
+    folder = tmp_path / "collector"
+    folder.mkdir()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, rows in by_file.items():
+        (folder / name).write_text("\n".join(rows) + "\n", encoding="utf-8")
+    path = jobs.region_report_from_files(spark, [str(folder)], os.path.join(small_dir, "ip_city_ranges.parquet"),
+                                         str(tmp_path / "out"))
+    got = _sorted_rows(spark.read.parquet(path))
+    want = _sorted_rows(beacon_queries.region_daily_report(spark, small_dir).select(
+        "day", "country", "province", "events"))
+    assert got == want
