@@ -19,26 +19,23 @@ from clicksift.operators import quality as QG
 from clicksift.operators import relational as R
 from clicksift.operators import sessions as S
 from clicksift.operators import traffic as T
-from clicksift.plans import beacon_queries, side_queries
+from clicksift.plans import beacon_queries, side_queries, stored
 from clicksift.plans.inputs import beacon_lines
 from clicksift.sinks import keyed, text
 from clicksift.sources.tables import read_table, spread_for_cpu
 from clicksift.sources.text import scan_archive
 
 REGION_KEY = ["day", "country", "province"]
-# Parameters most reports read, stored as their own columns so that a
-# report scans only what it needs (a map column cannot be pruned by key).
-HOT_KEYS = {"en": "en", "uuid": "uuid", "session_id": "sessionId", "cont_id": "contId",
-            "app_id": "appId", "user_id": "userId", "bc_person": "bc_person", "c_id": "c_id"}
 
 
 def store_events(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Parse every line once into a Parquet event table partitioned by local
-    day (bad lines under ``day=__HIVE_DEFAULT_PARTITION__``); later jobs read
-    only the columns and days they need.  Reruns replace the days they
-    touch."""
+    day (bad lines under ``day=__HIVE_DEFAULT_PARTITION__``), with the
+    parameters most reports use also stored as their own columns (see
+    :mod:`clicksift.plans.stored`); later jobs read only the columns and
+    days they need.  Reruns replace the days they touch."""
     path = os.path.join(out_dir, "events")
-    events = B.widen_events(B.with_local_day(B.parse_beacons(beacon_lines(spark, data_dir))), HOT_KEYS)
+    events = stored.with_hot_columns(B.with_local_day(B.parse_beacons(beacon_lines(spark, data_dir))))
     text.write_partitioned_table(events, path, ["day"], spread_cols=["ts_ms"])
     return path
 

@@ -103,3 +103,32 @@ def test_region_report_from_text_files(spark, small_dir, tmp_path):
     want = _sorted_rows(beacon_queries.region_daily_report(spark, small_dir).select(
         "day", "country", "province", "events"))
     assert got == want
+
+
+def test_reports_from_stored_events_equal_raw(spark, small_dir, tmp_path):
+    from clicksift.plans import stored
+    path = jobs.store_events(spark, small_dir, str(tmp_path))
+    ranges = os.path.join(small_dir, "ip_city_ranges.parquet")
+    pairs = [
+        (stored.region_daily_report(spark, path, ranges), beacon_queries.region_daily_report(spark, small_dir)),
+        (stored.daily_pv_uv(spark, path), beacon_queries.daily_pv_uv(spark, small_dir)),
+        (stored.hourly_traffic(spark, path), beacon_queries.hourly_traffic(spark, small_dir)),
+        (stored.top_contents_daily(spark, path), beacon_queries.top_contents_daily(spark, small_dir)),
+        (stored.session_report(spark, path), beacon_queries.session_report(spark, small_dir)),
+        (stored.auditor_daily_report(spark, path), beacon_queries.auditor_daily_report(spark, small_dir)),
+        (stored.content_traffic_report(spark, path), beacon_queries.content_traffic_report(spark, small_dir)),
+    ]
+    for got, want in pairs:
+        assert _sorted_rows(got.select(*want.columns)) == _sorted_rows(want)
+
+
+def test_stored_report_scans_only_needed_columns(spark, small_dir, tmp_path):
+    import contextlib
+    import io
+    from clicksift.plans import stored
+    path = jobs.store_events(spark, small_dir, str(tmp_path))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        stored.hourly_traffic(spark, path).explain(mode="formatted")
+    schema = [line for line in buf.getvalue().splitlines() if line.startswith("ReadSchema")][0]
+    assert "params" not in schema and "v_uuid" in schema
