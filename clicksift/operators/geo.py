@@ -21,6 +21,10 @@ from clicksift.functions.ipv4 import ipv4_to_long
 
 UNKNOWN = "unknown"
 PREFIX_BITS = 16
+# A /16 with more ranges than this is listed by /24 prefix instead.
+DENSE_RANGES_PER_PREFIX = 32
+# Bit that tells /24 keys apart from /16 keys in the join key.
+DENSE_TAG = 1 << 40
 # Broadcast the listed range dimension only when it has at most this many rows.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -65,42 +69,86 @@ def list_by_prefix(ranges: DataFrame, start_col: str = "ip_start", end_col: str
         F.shiftrightunsigned(F.col(end_col), PREFIX_BITS))))
 
 
-def listed_rows_bounded(ranges: DataFrame, max_rows: int) -> bool:
-    """True when the prefix listing of disjoint ``ranges`` has at most
-    ``max_rows`` rows.  Disjoint ranges add at most one row per /16 prefix,
-    so the bound is checked on the stored range table (one bounded scan)
-    without building the listing."""
-    prefixes = 1 << (32 - PREFIX_BITS)
-    budget = max_rows - prefixes
+def list_by_key(ranges: DataFrame, dense_limit: int = DENSE_RANGES_PER_PREFIX,
+                start_col: str = "ip_start", end_col: str = "ip_end"):
+    """Ranges listed under a join key ``_key``, and the dense prefixes.
+
+    The key is the /16 prefix, or, inside a dense /16 (more than
+    ``dense_limit`` ranges, as carrier address pools are), the /24 prefix
+    tagged with bit 40.  An event then compares its address with a handful
+    of candidate ranges instead of every range of a crowded /16.  Rows are
+    at most (2 + 256 / dense_limit) times (ranges + 65,536), because a
+    dense /16 holds more than ``dense_limit`` ranges by definition.
+    Returns ``(listing, marks)`` where ``marks`` holds one row per dense
+    /16 (``_dense_prefix``) for the event side's key choice.
+    """
+    by16 = list_by_prefix(ranges, start_col, end_col)
+    dense = (by16.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_n"))
+             .filter(F.col("_n") > dense_limit).select("_prefix"))
+    # At most one row per /16 (65,536 rows): a bounded broadcast.
+    dense_b = F.broadcast(dense)
+    sparse = by16.join(dense_b, "_prefix", "left_anti").withColumn("_key", F.col("_prefix"))
+    crowded = by16.join(dense_b, "_prefix", "left_semi")
+    base = F.shiftleft(F.col("_prefix"), PREFIX_BITS)
+    low = F.greatest(F.col(start_col), base)
+    high = F.least(F.col(end_col), base + 65535)
+    fine = crowded.withColumn("_key", F.explode(F.sequence(
+        F.shiftrightunsigned(low, 8), F.shiftrightunsigned(high, 8)))).withColumn(
+        "_key", F.col("_key").bitwiseOR(F.lit(DENSE_TAG)))
+    marks = dense.select(F.col("_prefix").alias("_dense_prefix"))
+    return sparse.unionByName(fine).drop("_prefix"), marks
+
+
+def _event_key(ip_num: Column, dense_mark: Column) -> Column:
+    return F.when(dense_mark.isNotNull(),
+                  F.shiftrightunsigned(ip_num, 8).bitwiseOR(F.lit(DENSE_TAG))).otherwise(
+        F.shiftrightunsigned(ip_num, PREFIX_BITS))
+
+
+def listed_rows_bounded(ranges: DataFrame, max_rows: int,
+                        dense_limit: int = DENSE_RANGES_PER_PREFIX) -> bool:
+    """True when the keyed listing of disjoint ``ranges`` has at most
+    ``max_rows`` rows, checked on the stored range table (one bounded scan)
+    without building the listing: rows <= (2 + 256 / dense_limit) *
+    (ranges + 65,536)."""
+    factor = 2.0 + 256.0 / dense_limit
+    budget = int(max_rows / factor) - (1 << (32 - PREFIX_BITS))
     return budget >= 0 and ranges.limit(budget + 1).count() <= budget
 
 
-def range_join(events: DataFrame, listed: DataFrame, ip_num: Column,
+def range_join(events: DataFrame, listing, ip_num: Column,
                payload: list[str], start_col: str = "ip_start", end_col: str = "ip_end",
                broadcast: bool = True) -> DataFrame:
     """Left-join each event to the range holding ``ip_num`` (NULL payload on
-    a miss).  ``broadcast`` must only be set when the listing's size is
-    known to be bounded (see :func:`listed_rows_bounded`)."""
+    a miss).  ``listing`` is the pair returned by :func:`list_by_key`;
+    ``broadcast`` must only be set when its size is known to be bounded
+    (see :func:`listed_rows_bounded`).  When broadcast, both joins are
+    map-side: the dense-prefix marks (at most 65,536 rows) and the listing.
+    """
+    listed, marks = listing
     dim = listed.select(
-        F.col("_prefix").alias("_r_prefix"), F.col(start_col).alias("_r_start"),
+        F.col("_key").alias("_r_key"), F.col(start_col).alias("_r_start"),
         F.col(end_col).alias("_r_end"), *payload)
     if broadcast:
         dim = F.broadcast(dim)
-    ev = events.withColumn("_ipn", ip_num).withColumn(
-        "_pfx", F.shiftrightunsigned(F.col("_ipn"), PREFIX_BITS))
-    cond = ((F.col("_pfx") == F.col("_r_prefix"))
+    ev = events.withColumn("_ipn", ip_num)
+    ev = ev.join(F.broadcast(marks),
+                 F.shiftrightunsigned(ev["_ipn"], PREFIX_BITS) == marks["_dense_prefix"], "left")
+    ev = ev.withColumn("_k", _event_key(F.col("_ipn"), F.col("_dense_prefix"))).drop("_dense_prefix")
+    cond = ((F.col("_k") == F.col("_r_key"))
             & (F.col("_ipn") >= F.col("_r_start")) & (F.col("_ipn") <= F.col("_r_end")))
-    return ev.join(dim, cond, "left").drop("_pfx", "_r_prefix", "_r_start", "_r_end")
+    return ev.join(dim, cond, "left").drop("_k", "_r_key", "_r_start", "_r_end")
 
 
-def prepare_city_ranges(ranges: DataFrame) -> DataFrame:
-    """City ranges listed by prefix, ready for :func:`geo_enrich`."""
-    return list_by_prefix(contiguous_range_starts(
+def prepare_city_ranges(ranges: DataFrame):
+    """City ranges listed by join key (see :func:`list_by_key`), ready for
+    :func:`geo_enrich`."""
+    return list_by_key(contiguous_range_starts(
         ranges.select("ip_end", "country", "province", "city")))
 
 
 def geo_enrich(events: DataFrame, city_ranges: DataFrame, ip_col: str = "ip",
-               unknown: str = UNKNOWN, prepared: DataFrame | None = None,
+               unknown: str = UNKNOWN, prepared=None,
                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``country``, ``province`` and ``city`` for the address in ``ip_col``.
 
@@ -110,7 +158,7 @@ def geo_enrich(events: DataFrame, city_ranges: DataFrame, ip_col: str = "ip",
     """
     if prepared is not None:
         listed = prepared
-        small = bounded_broadcast_check(prepared, broadcast_rows)
+        small = bounded_broadcast_check(prepared[0], broadcast_rows)
     else:
         listed = prepare_city_ranges(city_ranges)
         small = listed_rows_bounded(city_ranges, broadcast_rows)
@@ -125,6 +173,6 @@ def range_lookup(ips: DataFrame, ranges: DataFrame, ip_num_col: str, payload: li
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Look addresses up in inclusive ``[ip_start, ip_end]`` ranges that may
     leave gaps; a miss leaves the payload NULL."""
-    listed = list_by_prefix(ranges.select("ip_start", "ip_end", *payload))
+    listed = list_by_key(ranges.select("ip_start", "ip_end", *payload))
     return range_join(ips, listed, F.col(ip_num_col), payload,
                       broadcast=listed_rows_bounded(ranges, broadcast_rows)).drop("_ipn")

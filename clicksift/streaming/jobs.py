@@ -34,16 +34,17 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
-def parse_and_locate(lines: DataFrame, prepared_ranges: DataFrame) -> DataFrame:
+def parse_and_locate(lines: DataFrame, prepared_ranges) -> DataFrame:
     """Stateless: good events with their location (a stream-static join
     against the broadcast range dimension)."""
     return G.geo_enrich(B.good_events(B.parse_beacons(lines)), None, prepared=prepared_ranges)
 
 
-def cached_ranges(ranges: DataFrame) -> DataFrame:
-    """The range dimension listed by prefix and cached, so that each
-    micro-batch joins it without recomputing it."""
-    return G.prepare_city_ranges(ranges).cache()
+def cached_ranges(ranges: DataFrame):
+    """The range dimension listed by join key, both parts cached, so that
+    each micro-batch joins it without recomputing it."""
+    listed, marks = G.prepare_city_ranges(ranges)
+    return listed.cache(), marks.cache()
 
 
 def region_counts(located: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS) -> DataFrame:
@@ -55,7 +56,7 @@ def region_counts(located: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def run_region_upsert(lines: DataFrame, prepared_ranges: DataFrame, store_root: str,
+def run_region_upsert(lines: DataFrame, prepared_ranges, store_root: str,
                       checkpoint: str, table: str | None = None, available_now: bool = False,
                       processing_time: str | None = "1 second") -> StreamingQuery:
     """Upsert absolute running totals into a versioned keyed store (one
@@ -106,7 +107,7 @@ def run_product_totals(lines: DataFrame, stored: DataFrame, store_root: str, che
     return _start(parsed.writeStream.foreachBatch(sink), checkpoint, available_now, processing_time)
 
 
-def run_event_export(lines: DataFrame, prepared_ranges: DataFrame, out_root: str, checkpoint: str,
+def run_event_export(lines: DataFrame, prepared_ranges, out_root: str, checkpoint: str,
                      available_now: bool = False,
                      processing_time: str | None = "1 second") -> StreamingQuery:
     """One JSON object per located event, one folder per batch id."""
@@ -119,7 +120,7 @@ def run_event_export(lines: DataFrame, prepared_ranges: DataFrame, out_root: str
     return _start(rendered.writeStream.foreachBatch(sink), checkpoint, available_now, processing_time)
 
 
-def run_parse_enrich(lines: DataFrame, prepared_ranges: DataFrame, out_path: str, checkpoint: str,
+def run_parse_enrich(lines: DataFrame, prepared_ranges, out_path: str, checkpoint: str,
                      available_now: bool = False,
                      processing_time: str | None = "1 second") -> StreamingQuery:
     """Append located events to a Parquet table (exactly once through the
@@ -151,7 +152,7 @@ def run_to_memory(df: DataFrame, name: str, checkpoint: str, mode: str = "comple
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def run_ranked_regions(lines: DataFrame, prepared_ranges: DataFrame, out_root: str, checkpoint: str,
+def run_ranked_regions(lines: DataFrame, prepared_ranges, out_root: str, checkpoint: str,
                        available_now: bool = False,
                        processing_time: str | None = "1 second") -> StreamingQuery:
     """After every batch, the complete running table ranked by events
@@ -168,7 +169,7 @@ def run_ranked_regions(lines: DataFrame, prepared_ranges: DataFrame, out_root: s
                   available_now, processing_time)
 
 
-def run_region_snapshots(lines: DataFrame, prepared_ranges: DataFrame, out_root: str,
+def run_region_snapshots(lines: DataFrame, prepared_ranges, out_root: str,
                          checkpoint: str, available_now: bool = False,
                          processing_time: str | None = "1 second") -> StreamingQuery:
     """A complete snapshot of the running regional counts per batch id."""
@@ -195,7 +196,7 @@ def windowed_region_counts(located: DataFrame, watermark: str = "2 days",
                     "events"))
 
 
-def run_windowed_region_counts(lines: DataFrame, prepared_ranges: DataFrame, out_path: str,
+def run_windowed_region_counts(lines: DataFrame, prepared_ranges, out_path: str,
                                checkpoint: str, watermark: str = "2 days",
                                available_now: bool = False,
                                processing_time: str | None = "1 second") -> StreamingQuery:

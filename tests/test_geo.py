@@ -54,3 +54,21 @@ def test_range_lookup_with_gaps(spark):
     assert got[9] == (None, None) and got[21] == (None, None) and got[29] == (None, None)
     assert got[30] == (None, True) and got[65536] == (None, True) and got[70000] == (None, True)
     assert got[70001] == (["b"], True) and got[70002] == (None, None)
+
+
+def test_dense_prefix_uses_fine_keys(spark):
+    # Made-up district ranges: 200 small ranges with gaps inside one /16,
+    # one range crossing into the next /16, and a sparse range elsewhere.
+    base = (100 << 24) | (64 << 16)
+    rows = [(base + 300 * i, base + 300 * i + 199, [f"d{i}"]) for i in range(200)]
+    rows.append((base + 65500, base + 65536 + 10, ["cross"]))
+    rows.append((5 << 24, (5 << 24) + 1000, ["sparse"]))
+    ranges = spark.createDataFrame(rows, "ip_start long, ip_end long, location array<string>")
+    listed, marks = G.list_by_key(ranges)
+    assert [r["_dense_prefix"] for r in marks.collect()] == [base >> 16]
+    probes = sorted({v for s, e, _ in rows for v in (s - 1, s, e, e + 1)})
+    ips = spark.createDataFrame([(n,) for n in probes], "ip_num long")
+    got = {r["ip_num"]: r["location"] for r in G.range_lookup(ips, ranges, "ip_num", ["location"]).collect()}
+    for n in probes:
+        want = next((loc for s, e, loc in rows if s <= n <= e), None)
+        assert got[n] == want, n
