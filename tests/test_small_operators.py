@@ -24,6 +24,7 @@ def test_filter_and_widen(spark):
 
 
 def test_label_events(spark):
+    # Made-up beacon lines and event kinds.
     ev = _events(spark, ["1.2.3.4^A1^A/b.gif?en=e_la", "1.2.3.4^A1^A/b.gif?en=zz", "1.2.3.4^A1^A/b.gif?x=1"])
     kinds = spark.createDataFrame([(1, "e_la", "launch")], "kind_id long, alias string, kind_name string")
     got = {r["params"].get("en"): r["kind_id"] for r in B.label_events(ev, kinds).collect()}
@@ -43,11 +44,13 @@ def test_first_per_group_and_distinct_maps(spark):
     m = spark.createDataFrame([({"a": "1", "b": "2"},), ({"b": "2", "a": "1"},), ({"a": "2"},)],
                               "m map<string,string>")
     assert R.distinct_rows(m).count() == 2
+    # A made-up person record.
     rec = R.records_to_map(spark.createDataFrame([("ann", 30)], "name string, age int"), "name", "age")
     assert rec.first()["record"] == {"ann": 30}
 
 
 def test_table_sql_and_insert(spark, tmp_path):
+    # Made-up (month, user id) pairs.
     df = spark.createDataFrame([("202401", "u1"), ("202402", "u2")], "month string, user_id string")
     out = table_sql(spark, {"pairs": df}, "SELECT month, count(*) AS n FROM pairs GROUP BY month")
     assert {r["month"]: r["n"] for r in out.collect()} == {"202401": 1, "202402": 1}
