@@ -187,7 +187,9 @@ def windowed_region_counts(located: DataFrame, watermark: str = "2 days",
     """Daily regional counts over event-time windows that start at local
     midnight.  The watermark closes a day once event time has moved
     ``watermark`` past its end; its state is then dropped and later lines
-    for it are ignored."""
+    for it are ignored (Spark drops late lines by the watermark of the
+    previous micro-batch, so a closing day can still take lines of the
+    batch that closes it).  Days are written once, when closed."""
     shift = f"{(24 - offset_hours) % 24} hours"
     ev = located.filter(B.has_param("en")).withWatermark("ts", watermark)
     return (ev.groupBy("country", "province", F.window("ts", "1 day", "1 day", shift).alias("w"))

@@ -75,3 +75,31 @@ def test_product_totals_stream(spark, tmp_path):
     assert got == {"P1": (12, 1100), "P2": (2, 100), "P9": (1, 1)}
     parsed = O.parse_order_lines(spark.createDataFrame([(x,) for x in rows], "line string"))
     assert parsed.count() == 3
+
+
+def test_windowed_counts_drop_late_lines_after_watermark(spark, small_dir, tmp_path):
+    # Made-up beacon lines from one address, written as files taken in
+    # order: day A, then two files five days later (the watermark used to
+    # drop late lines is the one of the previous batch, so it passes A after
+    # the second of them), then a late line for day A, which must be ignored
+    # because A is closed.
+    day_a = 1704067200  # 2024-01-01 08:00 local
+    files = [
+        [f"1.0.0.1^A{day_a + i}.000^A/b.gif?en=e_pv" for i in range(3)],
+        [f"1.0.0.1^A{day_a + 5 * 86400}.000^A/b.gif?en=e_pv"],
+        [f"1.0.0.1^A{day_a + 5 * 86400 + 1}.000^A/b.gif?en=e_pv"],
+        [f"1.0.0.1^A{day_a + 60}.000^A/b.gif?en=e_pv"],
+    ]
+    folder = tmp_path / "lines"
+    for i, lines in enumerate(files):
+        df = spark.createDataFrame([(f"2024010{i + 1}_00_c0001.log", x) for x in lines], "file_name string, line string")
+        df.coalesce(1).write.parquet(str(folder / f"f{i}"))
+        for name in os.listdir(folder / f"f{i}"):
+            os.utime(folder / f"f{i}" / name, (1_600_000_000 + i, 1_600_000_000 + i))
+    ranges = jobs.cached_ranges(spark.read.parquet(os.path.join(small_dir, "ip_city_ranges.parquet")))
+    stream = src.line_files(spark, str(folder) + "/*", max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    jobs.run_windowed_region_counts(stream, ranges, out, str(tmp_path / "ckpt"), watermark="1 day",
+                                    available_now=True).awaitTermination()
+    got = {r["day"].isoformat(): r["events"] for r in spark.read.parquet(out).collect()}
+    assert got == {"2024-01-01": 3}
