@@ -73,30 +73,30 @@ def list_by_key(ranges: DataFrame, dense_limit: int = DENSE_RANGES_PER_PREFIX,
                 start_col: str = "ip_start", end_col: str = "ip_end"):
     """Ranges listed under a join key ``_key``, and the dense prefixes.
 
-    The key is the /16 prefix, or, inside a dense /16 (more than
-    ``dense_limit`` ranges, as carrier address pools are), the /24 prefix
+    The key is the /16 prefix, or, inside a dense /16 (one where more than
+    ``dense_limit`` ranges end, as in carrier address pools), the /24 prefix
     tagged with bit 40.  An event then compares its address with a handful
-    of candidate ranges instead of every range of a crowded /16.  Rows are
-    at most (2 + 256 / dense_limit) times (ranges + 65,536), because a
-    dense /16 holds more than ``dense_limit`` ranges by definition.
-    Returns ``(listing, marks)`` where ``marks`` holds one row per dense
-    /16 (``_dense_prefix``) for the event side's key choice.
+    of candidate ranges instead of every range of a crowded /16.  Density
+    is counted from the range ends alone (one aggregation of the stored
+    table), and the listing is one pass: each (range, /16) row explodes
+    into its /24 keys only where the /16 is dense.  Rows are at most
+    (1 + 256 / dense_limit) times the range count plus 65,536.
+    Returns ``(listing, marks)``; ``marks`` holds one row per dense /16
+    (``_dense_prefix``) for the event side's key choice.
     """
+    marks = (ranges.groupBy(F.shiftrightunsigned(F.col(end_col), PREFIX_BITS).alias("_dense_prefix"))
+             .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > dense_limit)
+             .select("_dense_prefix"))
     by16 = list_by_prefix(ranges, start_col, end_col)
-    dense = (by16.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_n"))
-             .filter(F.col("_n") > dense_limit).select("_prefix"))
-    # At most one row per /16 (65,536 rows): a bounded broadcast.
-    dense_b = F.broadcast(dense)
-    sparse = by16.join(dense_b, "_prefix", "left_anti").withColumn("_key", F.col("_prefix"))
-    crowded = by16.join(dense_b, "_prefix", "left_semi")
+    # At most one mark per /16 (65,536 rows): a bounded broadcast.
+    flagged = by16.join(F.broadcast(marks), by16["_prefix"] == marks["_dense_prefix"], "left")
     base = F.shiftleft(F.col("_prefix"), PREFIX_BITS)
-    low = F.greatest(F.col(start_col), base)
-    high = F.least(F.col(end_col), base + 65535)
-    fine = crowded.withColumn("_key", F.explode(F.sequence(
-        F.shiftrightunsigned(low, 8), F.shiftrightunsigned(high, 8)))).withColumn(
-        "_key", F.col("_key").bitwiseOR(F.lit(DENSE_TAG)))
-    marks = dense.select(F.col("_prefix").alias("_dense_prefix"))
-    return sparse.unionByName(fine).drop("_prefix"), marks
+    low = F.shiftrightunsigned(F.greatest(F.col(start_col), base), 8)
+    high = F.shiftrightunsigned(F.least(F.col(end_col), base + 65535), 8)
+    fine = F.transform(F.sequence(low, high), lambda k: k.bitwiseOR(F.lit(DENSE_TAG)))
+    keys = F.when(F.col("_dense_prefix").isNotNull(), fine).otherwise(F.array(F.col("_prefix")))
+    listed = flagged.withColumn("_key", F.explode(keys)).drop("_prefix", "_dense_prefix")
+    return listed, marks
 
 
 def _event_key(ip_num: Column, dense_mark: Column) -> Column:
@@ -109,9 +109,9 @@ def listed_rows_bounded(ranges: DataFrame, max_rows: int,
                         dense_limit: int = DENSE_RANGES_PER_PREFIX) -> bool:
     """True when the keyed listing of disjoint ``ranges`` has at most
     ``max_rows`` rows, checked on the stored range table (one bounded scan)
-    without building the listing: rows <= (2 + 256 / dense_limit) *
+    without building the listing: rows <= (1 + 256 / dense_limit) *
     (ranges + 65,536)."""
-    factor = 2.0 + 256.0 / dense_limit
+    factor = 1.0 + 256.0 / dense_limit
     budget = int(max_rows / factor) - (1 << (32 - PREFIX_BITS))
     return budget >= 0 and ranges.limit(budget + 1).count() <= budget
 
