@@ -87,6 +87,25 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -
     return out.withColumn(name, F.col("_off") + F.col("_idx") + 1).drop("_mid", "_part", "_idx", "_off")
 
 
+def scan_position(df: DataFrame, name: str = "pos") -> DataFrame:
+    """Add a 1-based position in scan order without sorting.
+
+    Rows keep their place within each input partition
+    (``monotonically_increasing_id``); partition offsets are a running sum
+    over one row per partition.  The table is read twice (sizes, then
+    positions) but never shuffled, which is cheaper than a global sort when
+    any fixed order will do (uniform sampling, for instance).
+    """
+    marked = df.withColumn("_mid", F.monotonically_increasing_id())
+    marked = marked.withColumn("_part", F.shiftright("_mid", _INDEX_BITS)).withColumn(
+        "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
+    sizes = marked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = marked.join(F.broadcast(offsets.select("_part", "_off")), "_part")
+    return out.withColumn(name, F.col("_off") + F.col("_idx") + 1).drop("_mid", "_part", "_idx", "_off")
+
+
 def first_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "pos") -> DataFrame:
     """The first ``n`` rows in a total order with their 1-based position.
 

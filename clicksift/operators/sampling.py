@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksift.operators.relational import global_position
+from clicksift.operators.relational import global_position, scan_position
 
 _TWO_53 = float(1 << 53)
 
@@ -46,18 +46,22 @@ def random_split_column(df: DataFrame, weights: Sequence[float], seed: int,
     return df.withColumn(name, (expr.otherwise(last) if expr is not None else last).cast("int"))
 
 
-def sample_with_replacement(df: DataFrame, n: int, seed: int, order: Sequence[Column]) -> DataFrame:
+def sample_with_replacement(df: DataFrame, n: int, seed: int,
+                            order: Sequence[Column] | None = None) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly and independently with replacement.
 
-    Rows get positions 1..N in a total order; draw j picks position
-    ``floor(u_j * N) + 1`` with u_j a seeded hash of j.  The draws are a
-    table of ``n`` rows joined to the positioned rows.
+    Rows get positions 1..N (scan order, or a total ``order`` when the draw
+    must not depend on the file layout); draw j picks position
+    ``floor(u_j * N) + 1`` with u_j a seeded hash of j.  The draws, a table
+    of ``n`` rows, are broadcast against the positioned rows, so the table
+    itself is not shuffled unless an order is asked for.
     """
-    positioned = global_position(df, order, name="_pos")
+    positioned = (global_position(df, order, name="_pos") if order
+                  else scan_position(df, name="_pos"))
     total = df.count()
     if total == 0:
         return df.limit(0)
     spark = df.sparkSession
     draws = spark.range(n).select(
         (F.floor(unit_hash(seed, [F.col("id")]) * F.lit(total)) + 1).cast("long").alias("_pos"))
-    return draws.join(positioned, "_pos").drop("_pos")
+    return positioned.join(F.broadcast(draws), "_pos").drop("_pos")

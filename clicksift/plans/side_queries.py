@@ -233,7 +233,7 @@ def sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one hundred customers drawn with replacement."""
     customer = read_table(spark, data_dir, "customer").select("c_custkey", "c_name")
-    return SM.sample_with_replacement(customer, 100, seed=7, order=[F.asc("c_custkey")])
+    return SM.sample_with_replacement(customer, 100, seed=7)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:

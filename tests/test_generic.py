@@ -96,3 +96,9 @@ def test_regression_matches_least_squares(spark, data_root, tmp_path):
     for r in scored[:50]:
         feats = [float(v) for v in r["line"].split(";")[:11]]
         assert r["prediction"] == pytest.approx(beta[0] + float(np.dot(beta[1:], feats)), rel=1e-6)
+
+
+def test_scan_position_is_a_permutation(spark, small_dir):
+    orders = spark.read.parquet(os.path.join(small_dir, "orders.parquet")).select("o_orderkey").repartition(5)
+    pos = [r["pos"] for r in R.scan_position(orders).collect()]
+    assert sorted(pos) == list(range(1, len(pos) + 1))
