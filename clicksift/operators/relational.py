@@ -94,7 +94,8 @@ def scan_position(df: DataFrame, name: str = "pos") -> DataFrame:
     (``monotonically_increasing_id``); partition offsets are a running sum
     over one row per partition.  The table is read twice (sizes, then
     positions) but never shuffled, which is cheaper than a global sort when
-    any fixed order will do (uniform sampling, for instance).
+    any fixed order will do (uniform sampling, for instance).  Meant for a
+    table read from storage, whose splits are the same on both reads.
     """
     marked = df.withColumn("_mid", F.monotonically_increasing_id())
     marked = marked.withColumn("_part", F.shiftright("_mid", _INDEX_BITS)).withColumn(
