@@ -52,6 +52,13 @@ def local_wall_clock(ts_ms: Column, offset_hours: float = DEFAULT_OFFSET_HOURS)
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def format_local(ts_ms: Column, pattern: str, offset_hours: float = DEFAULT_OFFSET_HOURS) -> Column:
+    """Local time text in any datetime pattern (for example 'yyyy-MM-dd',
+    'yyyyMMdd' or 'yyyy-MM-dd HH:mm:ss.SSS'; 'SSS' is zero-padded
+    milliseconds)."""
+    return F.date_format(local_wall_clock(ts_ms, offset_hours), pattern)
+
+
 def day_start_ms(day: Column, offset_hours: float = DEFAULT_OFFSET_HOURS) -> Column:
     """Epoch ms of local midnight starting ``day``."""
     return F.unix_date(day).cast("long") * F.lit(MS_PER_DAY) - F.lit(offset_ms(offset_hours))

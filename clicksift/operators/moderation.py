@@ -13,7 +13,7 @@ EXCLUDED_PROVIDER = "699004"
 REQUIRED_FIELDS = ["bc_status", "bc_person", "is_delete", "cr_cp_id", "c_id"]
 
 
-def counted_reviews(events: DataFrame) -> DataFrame:
+def counted_reviews(events: DataFrame, excluded_providers=(EXCLUDED_PROVIDER,)) -> DataFrame:
     """Events that count as a review: all required fields non-NULL, status
     not '0', not deleted, provider not excluded, review flag absent or '1'."""
     cond = F.lit(True)
@@ -21,13 +21,14 @@ def counted_reviews(events: DataFrame) -> DataFrame:
         cond = cond & param(k).isNotNull()
     flag_ok = ~has_param("is_bc_review") | (param("is_bc_review") == "1")
     cond = (cond & (param("bc_status") != "0") & (param("is_delete") == "0")
-            & (param("cr_cp_id") != EXCLUDED_PROVIDER) & F.coalesce(flag_ok, F.lit(False)))
+            & ~param("cr_cp_id").isin(*excluded_providers) & F.coalesce(flag_ok, F.lit(False)))
     return events.filter(cond)
 
 
-def auditor_daily_counts(events: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS) -> DataFrame:
+def auditor_daily_counts(events: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS,
+                         excluded_providers=(EXCLUDED_PROVIDER,)) -> DataFrame:
     """Distinct items per (local day, auditor)."""
-    ev = counted_reviews(events).select(
+    ev = counted_reviews(events, excluded_providers).select(
         local_day(F.col("ts_ms"), offset_hours).alias("day"),
         param("bc_person").alias("auditor"), param("c_id").alias("_item"))
     return ev.groupBy("day", "auditor").agg(F.count_distinct("_item").alias("items"))

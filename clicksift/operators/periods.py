@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, day_start_ms, local_day, local_wall_clock
+from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, day_start_ms, format_local, local_day
 
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -25,18 +25,20 @@ def time_formats(events: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS)
     """Each distinct event time as local 'yyyy-MM-dd', 'yyyyMMdd' and
     'yyyy-MM-dd HH:mm:ss.SSS' text (zero-padded milliseconds)."""
     ts = events.select("ts_ms").distinct()
-    wall = local_wall_clock(F.col("ts_ms"), offset_hours)
-    return ts.select("ts_ms", F.date_format(wall, "yyyy-MM-dd").alias("day_text"),
-                     F.date_format(wall, "yyyyMMdd").alias("day_compact"),
-                     F.date_format(wall, "yyyy-MM-dd HH:mm:ss.SSS").alias("full_text"))
+    t = F.col("ts_ms")
+    return ts.select("ts_ms", format_local(t, "yyyy-MM-dd", offset_hours).alias("day_text"),
+                     format_local(t, "yyyyMMdd", offset_hours).alias("day_compact"),
+                     format_local(t, "yyyy-MM-dd HH:mm:ss.SSS", offset_hours).alias("full_text"))
 
 
-def parse_dates(values: DataFrame, col: str, offset_hours: float = DEFAULT_OFFSET_HOURS) -> DataFrame:
-    """Shape check ``dddd-dd-dd`` and epoch ms of local midnight of dates
-    that exist; impossible dates (2023-02-29, month 13) give NULL."""
+def parse_dates(values: DataFrame, col: str, offset_hours: float = DEFAULT_OFFSET_HOURS,
+                pattern: str = "yyyy-MM-dd", shape: str = DATE_SHAPE) -> DataFrame:
+    """Shape check (``dddd-dd-dd`` by default) and epoch ms of local
+    midnight of dates that exist; impossible dates (2023-02-29, month 13)
+    give NULL, as parsing is strict."""
     text = F.col(col)
-    shape_ok = F.coalesce(text.rlike(DATE_SHAPE), F.lit(False))
-    day = F.when(shape_ok, F.try_to_date(text, "yyyy-MM-dd"))
+    shape_ok = F.coalesce(text.rlike(shape), F.lit(False))
+    day = F.when(shape_ok, F.try_to_date(text, pattern))
     return values.select(text.alias(col), shape_ok.alias("shape_ok"),
                          day_start_ms(day, offset_hours).alias("exp_ms"))
 
