@@ -64,7 +64,7 @@ def wide_events(located: DataFrame, default: str = "",
     """
     day = F.date_format(local_day(F.col("ts_ms"), offset_hours), "yyyyMMdd")
     uuid = F.coalesce(param("uuid"), F.lit(default))
-    h = F.lower(F.hex(F.xxhash64("file_name", "ts_ms", F.to_json(sorted_params(F.col("params"))))))
+    h = F.lower(F.hex(F.xxhash64("file_name", "ts_ms", F.array_sort(F.map_entries("params")))))
     row_key = F.concat_ws("_", day, uuid, h)
     cols = [row_key.alias("rowKey")]
     for out, src in WIDE_FIELDS:
