@@ -16,7 +16,7 @@ from clicksift.operators import relational as R
 from clicksift.operators import sessions as S
 from clicksift.operators import traffic as T
 from clicksift.operators.quality import quality_gate
-from clicksift.plans.inputs import beacon_lines, events, located_events, parsed_events
+from clicksift.plans.inputs import beacon_lines, city_listing, events, located_events, parsed_events
 from clicksift.sources.tables import read_table
 
 
@@ -80,7 +80,7 @@ def geo_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_client_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per country and province of the client's own IP (envelope IP as fallback)."""
     ev = B.resolve_client_ip(events(spark, data_dir, keys=["clientIp"]))
-    located = G.geo_enrich(ev, read_table(spark, data_dir, "ip_city_ranges"), ip_col="client_ip")
+    located = G.geo_enrich(ev, None, ip_col="client_ip", prepared=city_listing(spark, data_dir))
     return located.groupBy("country", "province").agg(F.count(F.lit(1)).alias("events"))
 
 

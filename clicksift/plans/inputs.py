@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksift.operators.beacons import good_events, parse_beacons
-from clicksift.operators.geo import geo_enrich
+from clicksift.operators.geo import geo_enrich, prepare_city_ranges
 from clicksift.sources.tables import read_table, spread_for_cpu
 
 
@@ -26,7 +28,21 @@ def events(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
     return good_events(parsed_events(spark, data_dir, keys))
 
 
+_LISTINGS: dict[tuple[str, str], tuple] = {}
+
+
+def city_listing(spark: SparkSession, data_dir: str):
+    """The city-range listing of ``data_dir`` (see ``geo.prepare_city_ranges``),
+    built once per application and cached: it is a small dimension that
+    every located report joins."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _LISTINGS:
+        listed, marks = prepare_city_ranges(read_table(spark, data_dir, "ip_city_ranges"))
+        _LISTINGS[key] = (listed.cache(), marks.cache())
+    return _LISTINGS[key]
+
+
 def located_events(spark: SparkSession, data_dir: str, ip_col: str = "ip", keys=None) -> DataFrame:
     """Good events with country, province and city of ``ip_col``."""
-    return geo_enrich(events(spark, data_dir, keys), read_table(spark, data_dir, "ip_city_ranges"),
-                      ip_col=ip_col)
+    return geo_enrich(events(spark, data_dir, keys), None, ip_col=ip_col,
+                      prepared=city_listing(spark, data_dir))
