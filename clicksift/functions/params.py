@@ -6,14 +6,12 @@ decoded and stay case-sensitive.  When a key repeats, its last kept piece
 wins.
 
 Repeated keys are resolved with array operations before the map is built
-(see :func:`fold_last_wins`), so "last wins" holds under any
+(see :func:`lenient_map`), so "last wins" holds under any
 ``spark.sql.mapKeyDedupPolicy`` and no lambda re-evaluates the split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,32 +51,6 @@ def empty_string_map() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def fold_last_wins(pieces: Column, keep: Callable[[Column], Column],
-                   key: Callable[[Column], Column],
-                   value: Callable[[Column], Column]) -> Column:
-    """Map of ``key(p) -> value(p)`` over the kept pieces; the last kept
-    piece of a key wins.
-
-    Kept pieces become ``(key, position, piece)`` structs, are sorted (by
-    key, then position) and compared with their right-hand neighbour: a
-    struct is the last of its key when the neighbour has another key.  Each
-    step is a linear or n-log-n array operation, values are decoded only for
-    the surviving pieces, and the map never sees a repeated key, so the
-    result does not depend on ``spark.sql.mapKeyDedupPolicy``.
-    """
-    entries = F.filter(
-        F.transform(pieces, lambda p, i: F.struct(key(p).alias("k"), i.alias("i"), p.alias("p"))),
-        lambda e: keep(e["p"]))
-    ordered = F.array_sort(entries)
-    following = F.slice(ordered, F.lit(2), F.greatest(F.size(ordered), F.lit(0)))
-    lasts = F.filter(
-        F.zip_with(ordered, following,
-                   lambda a, b: F.when(b.isNull() | (b["k"] != a["k"]), a)),
-        lambda x: x.isNotNull())
-    return F.map_from_entries(F.transform(
-        lasts, lambda x: F.struct(x["k"].alias("key"), value(x["p"]).alias("value"))))
-
-
 # A piece with a non-empty key before its first '=': the key, and its value.
 PIECE_KEY = r"(?:^|&)([^&=]+)="
 PIECE_VALUE = r"(?:^|&)[^&=]+=([^&]*)"
@@ -162,18 +134,6 @@ def with_strict_params(df, query: Column, out: str):
         F.col("_pk"), F.col("_pv"), null_literal_to_null=False))).drop("_pk", "_pv")
 
 
-def parse_query_strict(query: Column) -> Column:
-    """Strict rules: also skip pieces whose value holds a stray '%' or whose
-    decoded value is empty or white space.  'null' stays the text 'null'."""
-    def keep(p: Column) -> Column:
-        raw = _raw_value(p)
-        decoded = F.when(_needs_decoding(raw), F.try_url_decode(raw)).otherwise(raw)
-        return (_has_eq(p) & (_key(p) != "") & ~has_stray_percent(raw)
-                & ~F.coalesce(decoded, F.lit("")).rlike(r"^\s*$"))
-    return fold_last_wins(F.split(query, "&", -1), keep=keep, key=_key,
-                          value=lambda p: form_decode_lenient(_raw_value(p)))
-
-
 def last_piece_value(query: Column, key: str, ignore_case: bool = True) -> Column:
     """Value of the last piece whose key equals ``key`` (decoded, stray '%'
     kept); a piece without '=' has the value ''.  NULL when no piece has the
