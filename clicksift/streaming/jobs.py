@@ -21,6 +21,7 @@ from clicksift.operators import geo as G
 from clicksift.operators import orders as O
 from clicksift.operators import relational as R
 from clicksift.sinks import keyed
+from clicksift.sinks.jdbc import upsert_jdbc
 
 REGION_KEY = ["country", "province", "day"]
 
@@ -58,9 +59,16 @@ def region_counts(located: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS
 
 def run_region_upsert(lines: DataFrame, prepared_ranges, store_root: str,
                       checkpoint: str, table: str | None = None, available_now: bool = False,
-                      processing_time: str | None = "1 second") -> StreamingQuery:
+                      processing_time: str | None = "1 second",
+                      jdbc: dict | None = None) -> StreamingQuery:
     """Upsert absolute running totals into a versioned keyed store (one
-    version per batch id) and point a catalog table at the newest one."""
+    version per batch id) and point a catalog table at the newest one.
+
+    ``jdbc`` (keys ``url``, ``table``, ``properties`` and optionally
+    ``dialect``) also merges each batch's totals into a relational table
+    keyed by day, country and province; absolute totals make a replayed
+    batch harmless there too.
+    """
     counts = region_counts(parse_and_locate(lines, prepared_ranges))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -68,6 +76,10 @@ def run_region_upsert(lines: DataFrame, prepared_ranges, store_root: str,
         path = keyed.upsert_version(spark, store_root, batch, REGION_KEY, batch_id)
         if table:
             keyed.point_table(spark, table, path)
+        if jdbc:
+            upsert_jdbc(batch.select("day", "country", "province", "events"), jdbc["url"], jdbc["table"],
+                        ["day", "country", "province"], jdbc["properties"],
+                        dialect=jdbc.get("dialect", "mysql"))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, available_now, processing_time)
