@@ -46,8 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names this folder and every executor can read it; Spark then
-    uses it for ``checkpoint()``.  Only where the setting is missing (a
-    laptop or a test) is a fresh local folder made and registered.
+    uses it for ``checkpoint()``.  Only a local session (a laptop or a test)
+    without the setting gets a fresh local folder; on a cluster a missing
+    setting is an error, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         conf_dir = tempfile.mkdtemp(prefix="clicksift-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir()
