@@ -1,15 +1,15 @@
 """IPv4 range lookups as bucketed equi-joins.
 
 Spark plans a bare ``BETWEEN`` join as a nested loop.  Here every range is
-listed once per /16 prefix it touches, and events join on
-``(prefix, start <= ip <= end)``: an equi-join on the prefix with a range
-check inside the matched bucket.  Disjoint ranges add at most 65,536 rows
-to the dimension, so the listed dimension stays the size of the range
-table plus the address space's prefix count.
-
-The dimension is broadcast when its row count is proven below a limit;
-beyond it the join shuffles on the prefix and adaptive execution splits a
-hot prefix (one carrier gateway can carry a tenth of all events).
+listed once per /16 prefix it touches (per /24 prefix inside /16s crowded
+with ranges, such as carrier pools), and events join on
+``(key, start <= ip <= end)``: an equi-join on the key with a range check
+among the few candidates of the matched bucket.  The listing is bounded by
+a fixed multiple of the range count plus the 65,536 /16 prefixes.
+
+The listing is broadcast when that bound is proven below a limit; beyond
+it the join shuffles on the key and adaptive execution splits a hot key
+(one carrier gateway can carry a tenth of all events).
 """
 
 from __future__ import annotations
