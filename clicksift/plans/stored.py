@@ -11,6 +11,8 @@ outside this list.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,3 +93,31 @@ def auditor_daily_report(spark: SparkSession, events_path: str) -> DataFrame:
 def content_traffic_report(spark: SparkSession, events_path: str) -> DataFrame:
     keys = sorted(set([k for k in T.CONTENT_KEY if k != "day"] + T.CONTENT_REQUIRED + ["uuid"]))
     return T.content_traffic(events_from_store(spark, events_path, keys))
+
+
+def events_relative_day(spark: SparkSession, events_path: str, as_of: str = "2024-03-01",
+                        offset: int = -1) -> DataFrame:
+    """Events of the local day ``as_of + offset``; only that day's folder is
+    read (partition pruning on ``day``)."""
+    target = (dt.date.fromisoformat(as_of) + dt.timedelta(days=offset)).isoformat()
+    ev = events_from_store(spark, events_path, ["en"], days=(target, target))
+    return ev.select("file_name", "ts_ms", B.param("en").alias("en"))
+
+
+def session_lengths(spark: SparkSession, events_path: str) -> DataFrame:
+    return S.session_lengths(events_from_store(spark, events_path, ["sessionId"]))
+
+
+def page_transitions(spark: SparkSession, events_path: str) -> DataFrame:
+    return S.page_transitions(events_from_store(spark, events_path, ["sessionId", "en", "contId"]))
+
+
+def moderation_item_status(spark: SparkSession, events_path: str) -> DataFrame:
+    return M.item_status(events_from_store(spark, events_path, ["en", "c_id", "bc_person", "bc_status"]))
+
+
+def monthly_users(spark: SparkSession, events_path: str) -> DataFrame:
+    uid = B.param("userId")
+    return (events_from_store(spark, events_path, ["userId"]).filter(uid.isNotNull() & (uid != ""))
+            .select(F.substr("file_name", F.lit(1), F.lit(6)).alias("month"), uid.alias("user_id"))
+            .distinct())

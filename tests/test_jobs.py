@@ -117,6 +117,11 @@ def test_reports_from_stored_events_equal_raw(spark, small_dir, tmp_path):
         (stored.session_report(spark, path), beacon_queries.session_report(spark, small_dir)),
         (stored.auditor_daily_report(spark, path), beacon_queries.auditor_daily_report(spark, small_dir)),
         (stored.content_traffic_report(spark, path), beacon_queries.content_traffic_report(spark, small_dir)),
+        (stored.events_relative_day(spark, path), beacon_queries.events_relative_day(spark, small_dir)),
+        (stored.session_lengths(spark, path), beacon_queries.session_lengths(spark, small_dir)),
+        (stored.page_transitions(spark, path), beacon_queries.page_transitions(spark, small_dir)),
+        (stored.moderation_item_status(spark, path), beacon_queries.moderation_item_status(spark, small_dir)),
+        (stored.monthly_users(spark, path), beacon_queries.monthly_users_load(spark, small_dir)),
     ]
     for got, want in pairs:
         assert _sorted_rows(got.select(*want.columns)) == _sorted_rows(want)
@@ -132,3 +137,8 @@ def test_stored_report_scans_only_needed_columns(spark, small_dir, tmp_path):
         stored.hourly_traffic(spark, path).explain(mode="formatted")
     schema = [line for line in buf.getvalue().splitlines() if line.startswith("ReadSchema")][0]
     assert "params" not in schema and "v_uuid" in schema
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        stored.events_relative_day(spark, path).explain(mode="formatted")
+    filters = [line for line in buf.getvalue().splitlines() if line.startswith("PartitionFilters")][0]
+    assert "day" in filters and "2024-02-29" in filters
