@@ -102,6 +102,12 @@ def monthly_users(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     return path
 
 
+def read_monthly_users(spark: SparkSession, path: str) -> DataFrame:
+    """Read the monthly users table with ``month`` kept as text (partition
+    type inference would turn '202401' into a number)."""
+    return spark.read.schema("user_id string, month string").parquet(path)
+
+
 def shop_tags(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     path = os.path.join(out_dir, "shop_tags")
     text.write_tab_text(side_queries.shop_tag_report(spark, data_dir), path, ["shop_id", "tags"])

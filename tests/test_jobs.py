@@ -32,9 +32,10 @@ def test_monthly_users_rerun_overwrites(spark, small_dir, tmp_path):
     out = str(tmp_path)
     path = jobs.monthly_users(spark, small_dir, out)
     jobs.monthly_users(spark, small_dir, out)
-    got = spark.read.parquet(path)
+    got = jobs.read_monthly_users(spark, path)
     assert got.count() == got.distinct().count()
-    assert got.count() == beacon_queries.monthly_users_load(spark, small_dir).count()
+    want = beacon_queries.monthly_users_load(spark, small_dir)
+    assert _sorted_rows(got.select("month", "user_id")) == _sorted_rows(want)
 
 
 def test_store_events_partitions_by_day(spark, small_dir, tmp_path):
