@@ -121,3 +121,8 @@ def monthly_users(spark: SparkSession, events_path: str) -> DataFrame:
     return (events_from_store(spark, events_path, ["userId"]).filter(uid.isNotNull() & (uid != ""))
             .select(F.substr("file_name", F.lit(1), F.lit(6)).alias("month"), uid.alias("user_id"))
             .distinct())
+
+
+def region_daily_users(spark: SparkSession, events_path: str, ranges_path: str) -> DataFrame:
+    ev = events_from_store(spark, events_path, ["en", "uuid"])
+    return T.region_daily_users(G.geo_enrich(ev, spark.read.parquet(ranges_path)))

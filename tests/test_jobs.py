@@ -123,6 +123,7 @@ def test_reports_from_stored_events_equal_raw(spark, small_dir, tmp_path):
         (stored.page_transitions(spark, path), beacon_queries.page_transitions(spark, small_dir)),
         (stored.moderation_item_status(spark, path), beacon_queries.moderation_item_status(spark, small_dir)),
         (stored.monthly_users(spark, path), beacon_queries.monthly_users_load(spark, small_dir)),
+        (stored.region_daily_users(spark, path, ranges), beacon_queries.region_daily_users(spark, small_dir)),
     ]
     for got, want in pairs:
         assert _sorted_rows(got.select(*want.columns)) == _sorted_rows(want)
