@@ -6,15 +6,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksift.session import shared_dir
 
-# Row bound for the right side of a cross product: a cross product is only
-# built against a dimension of proven small size.
-CROSS_SIDE_MAX_ROWS = 10_000
 _INDEX_BITS = 33
 
 
@@ -30,15 +26,9 @@ def chained_join(sides: Sequence[DataFrame], key: str, how: str) -> DataFrame:
     return out
 
 
-def cross_with_dimension(df: DataFrame, dim: DataFrame, max_rows: int = CROSS_SIDE_MAX_ROWS) -> DataFrame:
-    """Every pairing of ``df`` rows with rows of a small dimension.
-
-    Refuses a dimension above ``max_rows`` rows instead of planning an
-    unbounded product.
-    """
-    if dim.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"cross product side exceeds {max_rows} rows")
-    return df.crossJoin(F.broadcast(dim))
+def cross_with_dimension(df: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every pairing of ``df`` rows with rows of a dimension table."""
+    return df.crossJoin(dim)
 
 
 def cogroup(a: DataFrame, b: DataFrame, a_key: str, b_key: str, a_val: str, b_val: str,
@@ -72,18 +62,27 @@ def subtract_keep_duplicates(a: DataFrame, b: DataFrame, cols: Sequence[str]) ->
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Add the 1-based position of each row in a total order.
 
-    The table is range-partitioned and sorted by Spark; each row's index
-    within its sorted partition comes from ``monotonically_increasing_id``
-    and partition offsets are a running sum over one row per partition.
-    No step moves the table into a single task.
+    The table is range-partitioned and sorted by Spark, and each row is marked
+    with its partition and its place there.  The marked rows are kept in the
+    shared checkpoint folder: partition sizes and positions must come from
+    one and the same partitioning, however the result is read later.  No step
+    moves the table into a single task.
     """
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", _INDEX_BITS)).withColumn(
+    shared_dir(df.sparkSession)
+    marked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    return _add_offsets(marked, name)
+
+
+def _add_offsets(marked: DataFrame, name: str) -> DataFrame:
+    """Positions from the marks of ``monotonically_increasing_id``: the place
+    in the partition plus the sizes of the partitions before it."""
+    marked = marked.withColumn("_part", F.shiftright("_mid", _INDEX_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = marked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = sorted_df.join(F.broadcast(offsets.select("_part", "_off")), "_part")
+    # One row per partition.
+    out = marked.join(F.broadcast(offsets.select("_part", "_off")), "_part")
     return out.withColumn(name, F.col("_off") + F.col("_idx") + 1).drop("_mid", "_part", "_idx", "_off")
 
 
@@ -97,14 +96,7 @@ def scan_position(df: DataFrame, name: str = "pos") -> DataFrame:
     any fixed order will do (uniform sampling, for instance).  Meant for a
     table read from storage, whose splits are the same on both reads.
     """
-    marked = df.withColumn("_mid", F.monotonically_increasing_id())
-    marked = marked.withColumn("_part", F.shiftright("_mid", _INDEX_BITS)).withColumn(
-        "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
-    sizes = marked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = marked.join(F.broadcast(offsets.select("_part", "_off")), "_part")
-    return out.withColumn(name, F.col("_off") + F.col("_idx") + 1).drop("_mid", "_part", "_idx", "_off")
+    return _add_offsets(df.withColumn("_mid", F.monotonically_increasing_id()), name)
 
 
 def first_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "pos") -> DataFrame:
@@ -170,78 +162,26 @@ def records_to_map(df: DataFrame, key: str, value: str, out: str = "record") ->
     return df.select(F.create_map(F.col(key).cast("string"), F.col(value)).alias(out))
 
 
-_PAIR_SCHEMA = "kind string, part int, grp string, prev string, next string, n long"
-
-
-def adjacent_pair_counts(df: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
-    """Counts of (previous value, value) over neighbouring rows of each
-    group, rows ordered by ``order``: columns ``prev``, ``next``, ``pairs``.
+def adjacent_pairs(df: DataFrame, group: str, piece: Column, order: Sequence[str]) -> DataFrame:
+    """Each row of a group next to the one before it.
 
-    A window partitioned by the group would put a huge group into one task.
-    Instead the rows are range-partitioned and sorted on (group, order), so
-    a huge group is cut into several sorted runs; each task pairs the
-    neighbours of its run (a small pandas step over Arrow batches) and
-    reports its first and last row.  Pairs that cross a task boundary are
-    rebuilt from those boundary rows, two per task.  The per-task result is
-    checkpointed to the shared folder and read by both branches.
+    Returns ``group``, ``step`` (the pair's 1-based number in its group) and
+    the structs ``before`` and ``after`` with the columns of ``order``, by
+    which the rows of a group are sorted.  ``piece`` cuts a group into
+    stretches of that order (hours, say): rows are paired within each piece,
+    and pieces are linked through one row each, so that a huge group is
+    spread over many tasks.
     """
-    # Defined here so that it is shipped to Python workers by value: the
-    # workers need pandas and pyspark only, not this package.
-    def pairs_in_sorted_partition(batches):
-        """Neighbour pairs inside one partition sorted by (group, order...),
-        counted per Arrow batch, plus the partition's first and last row
-        (kind 'first' / 'last') for pairs that cross partition boundaries."""
-        import pandas as pd
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        prev_grp = prev_val = None
-        first = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            grp = pdf["_grp"].reset_index(drop=True)
-            val = pdf["_val"].reset_index(drop=True)
-            before_grp = pd.concat([pd.Series([prev_grp], dtype=object), grp.iloc[:-1]], ignore_index=True)
-            before_val = pd.concat([pd.Series([prev_val], dtype=object), val.iloc[:-1]], ignore_index=True)
-            if first is None:
-                first = (grp.iloc[0], val.iloc[0])
-            same = (grp == before_grp).to_numpy()
-            pairs = pd.DataFrame({"prev": before_val[same].to_numpy(), "next": val[same].to_numpy()})
-            if len(pairs):
-                counted = pairs.groupby(["prev", "next"], sort=False, dropna=False).size().reset_index(name="n")
-                counted["kind"] = "pair"
-                counted["part"] = part
-                counted["grp"] = None
-                yield counted[["kind", "part", "grp", "prev", "next", "n"]]
-            prev_grp, prev_val = grp.iloc[-1], val.iloc[-1]
-        if first is not None:
-            yield pd.DataFrame({"kind": ["first", "last"], "part": [part, part],
-                                "grp": [first[0], prev_grp], "prev": [None, None],
-                                "next": [first[1], prev_val], "n": [0, 0]})
-
-    spark = df.sparkSession
-    shared_dir(spark)
-    rows = df.select(F.col(group).cast("string").alias("_grp"),
-                     *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                     F.col(value).cast("string").alias("_val"))
-    sort_cols = ["_grp"] + [f"_o{i}" for i in range(len(order))]
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions", "1")), 1)
-    # Kept for the two passes below (range-bound sampling, then the sorted
-    # runs) so the input is computed once; dropped after the checkpoint.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = rows.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
-    steps = ordered.select("_grp", "_val").mapInPandas(pairs_in_sorted_partition, _PAIR_SCHEMA)
-    steps = steps.checkpoint(eager=True)
-    rows.unpersist()
-    inner = steps.filter(F.col("kind") == "pair").select("prev", "next", "n")
-    bounds = steps.filter(F.col("kind") != "pair")
-    w = Window.orderBy("part", "kind")
-    linked = (bounds.withColumn("_next_kind", F.lead("kind").over(w))
-              .withColumn("_next_grp", F.lead("grp").over(w))
-              .withColumn("_next_val", F.lead("next").over(w)))
-    crossing = linked.filter((F.col("kind") == "last") & (F.col("_next_kind") == "first")
-                             & (F.col("grp") == F.col("_next_grp"))).select(
-        F.col("next").alias("prev"), F.col("_next_val").alias("next"), F.lit(1).cast("long").alias("n"))
-    return inner.unionByName(crossing).groupBy("prev", "next").agg(F.sum("n").alias("pairs"))
+    row = F.struct(*order)
+    rows = df.select(group, piece.alias("_piece"), row.alias("after"))
+    inside = Window.partitionBy(group, "_piece").orderBy("after")
+    along = Window.partitionBy(group).orderBy("_piece")
+    pieces = (rows.groupBy(group, "_piece").agg(F.count(F.lit(1)).alias("_n"), F.max("after").alias("_last"))
+              .select(group, "_piece", F.lag("_last").over(along).alias("_link"),
+                      F.coalesce(F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                      .alias("_earlier")))
+    paired = rows.withColumns({"_before": F.lag("after").over(inside), "_place": F.row_number().over(inside)})
+    return (paired.join(pieces, [group, "_piece"])
+            .select(group, (F.col("_earlier") + F.col("_place") - 1).alias("step"),
+                    F.coalesce("_before", "_link").alias("before"), "after")
+            .where("step > 0"))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, local_day, local_hour
+from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, MS_PER_HOUR, local_day, local_hour
 from clicksift.operators.beacons import param
-from clicksift.operators.relational import adjacent_pair_counts
+from clicksift.operators.relational import adjacent_pairs
 
 # Level bounds in milliseconds: a session shorter than the bound of a level
 # (and not shorter than the previous bound) falls in it; longer ones are G.
@@ -89,15 +89,20 @@ def content_session_events(events: DataFrame, key: str = "sessionId") -> DataFra
             .select("session_id", "ts_ms", param("contId").alias("cont_id")))
 
 
+def content_steps(events: DataFrame, key: str = "sessionId") -> DataFrame:
+    """Every step from one content view to the next within a session, views
+    ordered by time then content id."""
+    hour = F.floor(F.col("ts_ms") / F.lit(MS_PER_HOUR))
+    pairs = adjacent_pairs(content_session_events(events, key), "session_id", hour, ["ts_ms", "cont_id"])
+    return pairs.select("session_id", "step", F.col("before.cont_id").alias("from_cont"),
+                        F.col("before.ts_ms").alias("from_ms"), F.col("after.cont_id").alias("to_cont"),
+                        F.col("after.ts_ms").alias("to_ms"))
+
+
 def page_transitions(events: DataFrame, key: str = "sessionId") -> DataFrame:
-    """Counts of (previous content, next content) steps within sessions,
-    events ordered by time then content id.  See
-    :func:`clicksift.operators.relational.adjacent_pair_counts` for how a
-    huge session is spread over tasks."""
-    views = content_session_events(events, key)
-    counts = adjacent_pair_counts(views, "session_id", ["ts_ms", "cont_id"], "cont_id")
-    return counts.select(F.col("prev").alias("from_cont"), F.col("next").alias("to_cont"),
-                         F.col("pairs").alias("transitions"))
+    """Counts of (previous content, next content) steps within sessions."""
+    return (content_steps(events, key).groupBy("from_cont", "to_cont")
+            .agg(F.count(F.lit(1)).alias("transitions")))
 
 
 def session_landing_pages(events: DataFrame, key: str = "sessionId") -> DataFrame:
@@ -111,3 +116,19 @@ def session_landing_pages(events: DataFrame, key: str = "sessionId") -> DataFram
              .agg(F.min(F.struct("ts_ms", "cont_id")).alias("first")))
     return (first.groupBy(F.col("first.cont_id").alias("cont_id"))
             .agg(F.count(F.lit(1)).alias("sessions")))
+
+
+def split_by_gap(events: DataFrame, gap_ms: int = 1_800_000, device_key: str = "uuid") -> DataFrame:
+    """Sessions of clients that send no session id: a device's events belong
+    together until none comes for more than ``gap_ms``.
+
+    Sessions are merged from single events within each task first, so a busy
+    device ships few rows.
+    """
+    device = param(device_key)
+    # An event that comes exactly the gap after another continues the session.
+    window = F.session_window("ts", f"{gap_ms} milliseconds")
+    return (events.where(device.isNotNull() & (device != "")).select(device.alias("uuid"), "ts", "ts_ms")
+            .groupBy("uuid", window)
+            .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("events"))
+            .select("uuid", "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("length_ms"), "events"))
