@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 _FIRST_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[1-9])"
 # Four dot-separated decimal octets without leading zeros, the first 1-255.
-IPV4_PATTERN = rf"^{_FIRST_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_PATTERN = rf"^{_FIRST_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def is_valid_ipv4(ip: Column) -> Column:

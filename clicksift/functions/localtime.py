@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 DEFAULT_OFFSET_HOURS = 8
+# The end of 9999-12-30 (UTC): dates end a day later, which leaves room for
+# any offset.
+LAST_MS = 253_402_214_399_999
 
 
 def offset_ms(offset_hours: float = DEFAULT_OFFSET_HOURS) -> int:
@@ -24,14 +27,14 @@ def epoch_seconds_text_to_ms(text: Column) -> Column:
 
     Exact: the integer part and the first three fraction digits are read
     as text, so no binary floating point rounding takes place.  Text of
-    another shape, or too large for a long, gives NULL.
+    another shape, or a time after 9999-12-30, gives NULL.
     """
-    ok = text.rlike(r"^[0-9]+(\.[0-9]+)?$")
+    ok = text.rlike(r"^[0-9]+(\.[0-9]+)?\z")
     whole = F.regexp_extract(text, r"^([0-9]+)", 1)
     frac = F.rpad(F.regexp_extract(text, r"\.([0-9]+)$", 1), 3, "0")
     value = F.try_add(F.try_multiply(whole.try_cast("long"), F.lit(1000)),
                       frac.cast("long"))
-    return F.when(ok, value)
+    return F.when(ok & (value <= LAST_MS), value)
 
 
 def local_day(ts_ms: Column, offset_hours: float = DEFAULT_OFFSET_HOURS) -> Column:

@@ -172,10 +172,7 @@ def selected_params(query: Column, keys: list[str] | tuple[str, ...],
 
 def merge_maps_right_wins(left: Column, right: Column) -> Column:
     """``left`` with every entry of ``right`` put over it."""
-    def step(acc: Column, e: Column) -> Column:
-        return F.map_concat(F.map_filter(acc, lambda k, v: k != e["key"]),
-                            F.create_map(e["key"], e["value"]))
-    return F.aggregate(F.map_entries(right), left, step)
+    return F.map_concat(F.map_filter(left, lambda k, v: ~F.map_contains_key(right, k)), right)
 
 
 def skipped_piece_counts(query: Column) -> tuple[Column, Column]:

@@ -39,7 +39,7 @@ def split_dropping_trailing(c: Column | str, sep_regex: str) -> Column:
 
     An empty text, or one made only of separators, has no fields at all.
     """
-    stripped = F.regexp_replace(col_of(c), f"(?:{sep_regex})+$", "")
+    stripped = F.regexp_replace(col_of(c), rf"(?:{sep_regex})+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, sep_regex, -1))
 

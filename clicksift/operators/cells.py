@@ -43,18 +43,20 @@ def auditor_leaderboard(cells: DataFrame, day: str, qualifier: str = "person_bc_
 
     Keys must be exactly ``<auditor>_<day>_review`` (three '_' parts,
     auditor non-empty).  Values are trimmed, read as decimals and truncated
-    toward zero; non-numeric values are dropped.  The total is 0 when no
+    toward zero; non-numeric values, and those beyond a long, are dropped.  The total is 0 when no
     auditor qualifies.
     """
     parts = F.split(F.col("row_key"), "_", -1)
+    # The digits before the point, read as text: a cast to decimal would round.
+    number = F.regexp_extract("value", r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\z", 1)
+    whole = F.when(number != "", F.regexp_replace(F.substring_index(number, ".", 1), r"^([+-]?)\z", "0"))
     newest = latest_cells(cells.filter((F.col("family") == family)
                                        & (F.col("qualifier") == qualifier)))
     amounts = (newest.filter((F.size(parts) == 3) & (F.get(parts, 1) == day)
                              & (F.get(parts, 2) == "review") & (F.get(parts, 0) != ""))
                .select(F.get(parts, 0).alias("auditor"),
-                       F.regexp_replace("value", r"^\s+|\s+$", "").try_cast("decimal(38,9)").alias("_d"))
-               .filter(F.col("_d").isNotNull())
-               .select("auditor", F.col("_d").cast("long").alias("amount")))
+                       whole.try_cast("long").alias("amount"))
+               .filter(F.col("amount").isNotNull()))
     total = amounts.agg(F.lit(total_label).alias("auditor"),
                         F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("amount"))
     board = amounts.unionByName(total)

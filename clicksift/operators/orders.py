@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_order_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

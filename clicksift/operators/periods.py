@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, day_start_ms, format_local, local_day
 
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _as_date(value: str | dt.date) -> dt.date:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTENT_TAGS_TITLE = "contentTags"
-REVIEW_SCHEMA = "struct<extInfoList: array<struct<title: string, values: array<string>>>>"
+REVIEW_SCHEMA = "struct<review: struct<extInfoList: array<struct<title: string, values: array<string>>>>, end: int>"
 
 
 def extract_review_tags(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -16,9 +16,13 @@ def extract_review_tags(lines: DataFrame, line_col: str = "line") -> DataFrame:
     give no rows; every block titled ``contentTags`` contributes.
     """
     f = F.split(F.col(line_col), "\t", -1)
+    # Put inside an object, a text that is more or less than one JSON value is
+    # an error, or ends the object before its last field.
+    whole = F.concat(F.lit('{"review":'), F.get("_f", 1), F.lit(',"end":1}'))
     parsed = (lines.select(f.alias("_f")).filter(F.size("_f") == 2)
               .select(F.get("_f", 0).alias("shop_id"),
-                      F.from_json(F.get("_f", 1), REVIEW_SCHEMA).alias("_j")))
+                      F.from_json(whole, REVIEW_SCHEMA, {"allowSingleQuotes": "false"}).alias("_r"))
+              .filter(F.col("_r.end") == 1).select("shop_id", F.col("_r.review").alias("_j")))
     blocks = F.filter(F.col("_j.extInfoList"),
                       lambda b: b.isNotNull() & (b["title"] == CONTENT_TAGS_TITLE))
     tags = F.flatten(F.transform(blocks, lambda b: F.coalesce(b["values"], F.array().cast("array<string>"))))
