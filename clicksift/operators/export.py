@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, local_day
 from clicksift.operators.beacons import param
+from clicksift.sinks.text import spread_by
 
 
 def sorted_params(params: Column) -> Column:
@@ -59,12 +60,13 @@ def wide_events(located: DataFrame, default: str = "",
     """Fixed 16-field rows (row key plus 15 fields) from located events.
 
     The row key is ``<local yyyyMMdd>_<uuid>_<hash>`` where the hash covers
-    the source file and the time, so a re-export of the same events writes
-    the same keys (idempotent) and the day leads the key for range scans.
+    the source file, time, address and parameters, so a re-export of the same
+    events writes the same keys (idempotent) and the day leads the key for
+    range scans.  A line that was sent again into its file is one event.
     """
     day = F.date_format(local_day(F.col("ts_ms"), offset_hours), "yyyyMMdd")
     uuid = F.coalesce(param("uuid"), F.lit(default))
-    h = F.lower(F.hex(F.xxhash64("file_name", "ts_ms", F.array_sort(F.map_entries("params")))))
+    h = F.lower(F.hex(F.xxhash64("file_name", "ts_ms", "ip", F.array_sort(F.map_entries("params")))))
     row_key = F.concat_ws("_", day, uuid, h)
     cols = [row_key.alias("rowKey")]
     for out, src in WIDE_FIELDS:
@@ -74,7 +76,7 @@ def wide_events(located: DataFrame, default: str = "",
             cols.append(F.col("ts_ms").cast("string").alias(out))
         else:
             cols.append(F.coalesce(F.col(out), F.lit(default)).alias(out))
-    return located.select(*cols)
+    return located.select(*cols).dropDuplicates(["rowKey"])
 
 
 def wide_to_cells(wide: DataFrame, version: Column, family: str = "info") -> DataFrame:
@@ -94,8 +96,7 @@ def routable_events(events: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOUR
 
 
 def write_routed(df: DataFrame, path: str, route_cols=("day", "en"), spread_cols=("ts_ms",)) -> None:
-    """One folder per route value.  Rows are range-partitioned on the route
-    and then ``spread_cols``, so each task writes few folders and a hot
+    """One folder per route value.  Each task writes few folders, and a hot
     route (most events are page views) is split over several tasks."""
-    (df.repartitionByRange(*route_cols, *spread_cols).write.mode("overwrite")
+    (spread_by(df, list(route_cols), list(spread_cols)).write.mode("overwrite")
      .partitionBy(*route_cols).parquet(path))

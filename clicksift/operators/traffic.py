@@ -9,7 +9,7 @@ group over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, local_day, local_hour
@@ -42,29 +42,86 @@ def region_daily_users(located: DataFrame, offset_hours: float = DEFAULT_OFFSET_
     return ev.groupBy("country", "province", "day").agg(F.count_distinct("_u").alias("users"))
 
 
-def content_traffic(events: DataFrame, required: list[str] = CONTENT_REQUIRED,
-                    offset_hours: float = DEFAULT_OFFSET_HOURS, missing: str = " ") -> DataFrame:
-    """Page views, distinct envelope IPs and distinct visitors per content key.
-
-    Events must carry every key in ``required`` (a NULL value is fine).  A
-    key part that is absent or NULL becomes ``missing``.
-    """
-    ev = events
+def _content_views(events: DataFrame, required: list[str], offset_hours: float, missing: str,
+                   **more: Column) -> DataFrame:
+    """Events that carry every key in ``required`` (a NULL value is fine) with
+    their content key, where an absent or NULL part becomes ``missing``."""
     for k in required:
-        ev = ev.filter(has_param(k))
+        events = events.filter(has_param(k))
     dims = [
         local_day(F.col("ts_ms"), offset_hours).alias("day") if k == "day"
         else F.coalesce(param(k), F.lit(missing)).alias(k)
         for k in CONTENT_KEY
     ]
-    ev = ev.select(*dims, F.col("ip").alias("_ip"), param("uuid").alias("_u"))
-    return ev.groupBy(*CONTENT_KEY).agg(
-        F.count(F.lit(1)).alias("pv"),
+    return events.select(*dims, *[c.alias(name) for name, c in more.items()])
+
+
+def content_traffic(events: DataFrame, required: list[str] = CONTENT_REQUIRED,
+                    offset_hours: float = DEFAULT_OFFSET_HOURS, missing: str = " ") -> DataFrame:
+    """Page views, distinct envelope IPs and distinct visitors per content key.
+
+    Views are first counted per visitor and address, which leaves fewer of
+    the wide rows to the distinct counts.
+    """
+    views = _content_views(events, required, offset_hours, missing, _ip=F.col("ip"), _u=param("uuid"))
+    views = views.groupBy(*CONTENT_KEY, "_ip", "_u").agg(F.count(F.lit(1)).alias("_views"))
+    return views.groupBy(*CONTENT_KEY).agg(
+        F.sum("_views").alias("pv"),
         F.count_distinct("_ip").alias("ips"),
         F.count_distinct("_u").alias("uv"),
     )
 
 
+def content_url_views(events: DataFrame, required: list[str] = CONTENT_REQUIRED,
+                      offset_hours: float = DEFAULT_OFFSET_HOURS, missing: str = " ") -> DataFrame:
+    """Page views per content key and page URL."""
+    url = F.coalesce(param("url"), F.lit(missing))
+    return (_content_views(events, required, offset_hours, missing, url=url).groupBy(*CONTENT_KEY, "url")
+            .agg(F.count(F.lit(1)).alias("views")))
+
+
+def first_events(events: DataFrame) -> DataFrame:
+    """The first event of every visitor; of several at the same time, the one
+    with the smallest type, app and channel, absent ones last."""
+    fields = {"en": param("en"), "app_id": param("appId"), "channel": param("clientChannel")}
+    # A minimum of structs takes nulls first, so each field follows a flag.
+    order = [x for name, c in fields.items() for x in (c.isNull().alias(f"no_{name}"), c.alias(name))]
+    return (events.where(param("uuid").isNotNull()).groupBy(param("uuid").alias("uuid"))
+            .agg(F.min(F.struct("ts_ms", *order)).alias("first"))
+            .select("uuid", "first.ts_ms", *[f"first.{name}" for name in fields]))
+
+
+def visitor_retention(events: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS) -> DataFrame:
+    """Of the visitors first seen on a day, how many come back each number of
+    days later, and their share of all first seen that day."""
+    days = (events.where(param("uuid").isNotNull())
+            .select(param("uuid").alias("uuid"), local_day(F.col("ts_ms"), offset_hours).alias("day")).distinct())
+    cohorts = days.groupBy("uuid").agg(F.min("day").alias("cohort_day"))
+    counts = (days.join(cohorts, "uuid").groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("visitors")))
+    # Everyone is there on the first day of their cohort.
+    whole = F.max("visitors").over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("share", F.col("visitors") / whole)
+
+
+def registration_funnel(events: DataFrame) -> DataFrame:
+    """Per client channel, how many visitors start the app, then view a page
+    and then register.  A visitor belongs to the channel of their first start."""
+    rows = events.where(param("uuid").isNotNull()).select(
+        param("uuid").alias("uuid"), "ts_ms", param("clientChannel").alias("channel"),
+        F.when(param("en").isin("e_la", "e_st"), "start").when(param("en").isin("e_pv", "e_pvi"), "view")
+        .when(param("en") == "e_re", "registration").alias("step")).where("step IS NOT NULL")
+    start = F.struct("ts_ms", F.col("channel").isNull().alias("none"), "channel")
+    starts = rows.where("step = 'start'").groupBy("uuid").agg(F.min(start).alias("s"))
+    later = (rows.join(starts, "uuid").groupBy("uuid", "s")
+             .agg(F.min(F.when((F.col("step") == "view") & (F.col("ts_ms") >= F.col("s.ts_ms")), F.col("ts_ms")))
+                  .alias("viewed"),
+                  F.max(F.when(F.col("step") == "registration", F.col("ts_ms"))).alias("registered")))
+    return later.groupBy(F.col("s.channel").alias("channel")).agg(
+        F.count(F.lit(1)).alias("started"), F.count("viewed").alias("viewed"),
+        F.count_if(F.col("registered") >= F.col("viewed")).alias("registered"))
+
+
 def daily_pv_uv(events: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS,
                 event_type: str = "e_pv") -> DataFrame:
     """Page views and unique visitors per (local day, app)."""

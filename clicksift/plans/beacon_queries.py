@@ -12,11 +12,12 @@ from clicksift.operators import export as X
 from clicksift.operators import geo as G
 from clicksift.operators import moderation as M
 from clicksift.operators import periods as PD
-from clicksift.operators import relational as R
 from clicksift.operators import sessions as S
 from clicksift.operators import traffic as T
 from clicksift.operators.quality import quality_gate
 from clicksift.plans.inputs import beacon_lines, city_listing, events, located_events, parsed_events
+from clicksift.session import scratch_path
+from clicksift.sinks.text import write_tab_text
 from clicksift.sources.tables import read_table
 
 
@@ -24,6 +25,7 @@ from clicksift.sources.tables import read_table
 # scans only these keys instead of building the whole parameter map).
 SESSION_KEYS = ["sessionId"]
 CONTENT_SESSION_KEYS = ["sessionId", "en", "contId"]
+CONTENT_KEYS = [*dict.fromkeys([*T.CONTENT_REQUIRED, *(k for k in T.CONTENT_KEY if k != "day"), "uuid"])]
 MODERATION_KEYS = ["en", "bc_person", "bc_status", "c_id"]
 
 
@@ -103,7 +105,34 @@ def expand_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, distinct IPs and distinct visitors per 14-part content key."""
-    return T.content_traffic(events(spark, data_dir))
+    return T.content_traffic(events(spark, data_dir, keys=CONTENT_KEYS))
+
+
+def content_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content traffic report as the lines of its text part files."""
+    path = scratch_path(spark, "content-traffic")
+    write_tab_text(content_traffic_report(spark, data_dir), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def content_url_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per 14-part content key and page URL."""
+    return T.content_url_views(events(spark, data_dir, keys=[*CONTENT_KEYS, "url"]))
+
+
+def visitor_first_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, in which app and through which channel every visitor arrived."""
+    return T.first_events(events(spark, data_dir, keys=["uuid", "en", "appId", "clientChannel"]))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors who come back each number of days after they were first seen."""
+    return T.visitor_retention(events(spark, data_dir, keys=["uuid"]))
+
+
+def registration_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors per channel who start the app, view a page and register."""
+    return T.registration_funnel(events(spark, data_dir, keys=["uuid", "en", "clientChannel"]))
 
 
 def daily_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +217,16 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.page_transitions(events(spark, data_dir, keys=CONTENT_SESSION_KEYS))
 
 
+def content_step_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step from one content to the next within a session, one row each."""
+    return S.content_steps(events(spark, data_dir, keys=CONTENT_SESSION_KEYS))
+
+
+def session_gap_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each device, cut where it was inactive for over 30 minutes."""
+    return S.split_by_gap(events(spark, data_dir, keys=["uuid"]))
+
+
 def session_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per landing content."""
     return S.session_landing_pages(events(spark, data_dir, keys=CONTENT_SESSION_KEYS))
@@ -212,35 +251,36 @@ def moderation_item_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ visitor sets
 
-def _monthly_visitors(spark: SparkSession, data_dir: str, month: str,
-                      event_type: str | None = None, drop_null: bool = True) -> DataFrame:
-    ev = events(spark, data_dir, keys=["uuid", "en"])
-    if event_type is not None:
-        ev = ev.filter(B.param("en") == event_type)
-    ev = ev.select(B.param("uuid").alias("uuid"),
-                   month_text(local_day(F.col("ts_ms"))).alias("month")).filter(F.col("month") == month)
-    if drop_null:
-        ev = ev.filter(F.col("uuid").isNotNull())
-    return ev
+def _visitor_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor, event type and local month of the events of January and
+    February 2024, in one scan."""
+    month = month_text(local_day(F.col("ts_ms")))
+    return (events(spark, data_dir, keys=["uuid", "en"])
+            .select(B.param("uuid").alias("uuid"), B.param("en").alias("en"), month.alias("month"))
+            .filter(F.col("month").isin("2024-01", "2024-02")))
 
 
 def union_all_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor ids of January and February events stacked, repeats kept."""
-    return _monthly_visitors(spark, data_dir, "2024-01").unionByName(
-        _monthly_visitors(spark, data_dir, "2024-02"))
+    return _visitor_months(spark, data_dir).filter(F.col("uuid").isNotNull()).select("uuid", "month")
 
 
 def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors seen in both January and February."""
-    return _monthly_visitors(spark, data_dir, "2024-01").select("uuid").intersect(
-        _monthly_visitors(spark, data_dir, "2024-02").select("uuid"))
+    seen = (_visitor_months(spark, data_dir).filter(F.col("uuid").isNotNull()).groupBy("uuid")
+            .agg(F.min("month").alias("first"), F.max("month").alias("last")))
+    return seen.filter(F.col("first") != F.col("last")).select("uuid")
 
 
 def new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """February page views by visitors not seen in January (NULL matches NULL)."""
-    feb_views = _monthly_visitors(spark, data_dir, "2024-02", event_type="e_pv", drop_null=False)
-    jan = _monthly_visitors(spark, data_dir, "2024-01", drop_null=False)
-    return R.subtract_keep_duplicates(feb_views.select("uuid"), jan.select("uuid"), ["uuid"])
+    """February page views by visitors not seen in January (NULL matches NULL),
+    one row per view.  Views are counted per visitor and written out again at
+    the end, so a busy visitor ships one row per task."""
+    february = F.col("month") == "2024-02"
+    seen = _visitor_months(spark, data_dir).groupBy("uuid").agg(
+        F.count_if(february & (F.col("en") == "e_pv")).alias("views"), F.count_if(~february).alias("january"))
+    return (seen.filter((F.col("january") == 0) & (F.col("views") > 0))
+            .select("uuid", F.explode(F.sequence(F.lit(1), F.col("views")))).select("uuid"))
 
 
 # ----------------------------------------------------------------- periods

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksift.operators.beacons import good_events, parse_beacons
 from clicksift.operators.geo import geo_enrich, prepare_city_ranges
-from clicksift.sources.tables import read_table, spread_for_cpu
+from clicksift.sources.tables import read_table
 
 
 def beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines, spread over the cores when the input has few splits
-    (parsing is the CPU-heavy step of every beacon query)."""
-    return spread_for_cpu(read_table(spark, data_dir, "beacon_lines"))
+    """Raw collector lines."""
+    return read_table(spark, data_dir, "beacon_lines")
 
 
 def parsed_events(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:

@@ -22,7 +22,7 @@ from clicksift.operators import traffic as T
 from clicksift.plans import beacon_queries, side_queries, stored
 from clicksift.plans.inputs import beacon_lines
 from clicksift.sinks import keyed, text
-from clicksift.sources.tables import read_table, spread_for_cpu
+from clicksift.sources.tables import read_table
 from clicksift.sources.text import scan_archive
 
 REGION_KEY = ["day", "country", "province"]
@@ -61,7 +61,7 @@ def region_report_from_files(spark: SparkSession, line_paths: list[str], ranges_
                              out_dir: str, table: str | None = None) -> str:
     """The regional report from raw collector text files (one beacon per
     line; the file name is kept), upserted like :func:`region_report`."""
-    lines = spread_for_cpu(scan_archive(spark, line_paths))
+    lines = scan_archive(spark, line_paths)
     located = G.geo_enrich(B.good_events(B.parse_beacons(lines, keys=["en"])),
                            spark.read.parquet(ranges_path))
     counts = T.region_daily_counts(located).select(*REGION_KEY, "events")

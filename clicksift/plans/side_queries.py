@@ -3,6 +3,9 @@ quality samples and the generic relational tables."""
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from clicksift.operators import regression as REG
 from clicksift.operators import relational as R
 from clicksift.operators import sampling as SM
 from clicksift.operators import tags as TG
-from clicksift.session import scratch_path
+from clicksift.session import shared_dir
+from clicksift.sinks import keyed
 from clicksift.sources.tables import read_table
 
 LEADERBOARD_DAY = "20240229"
@@ -81,18 +85,23 @@ def values_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_regression_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, reload and report the coefficients of the reloaded model."""
-    model = REG.fit(REG.parse_samples(read_table(spark, data_dir, "quality_samples")))
-    path = scratch_path(spark, "quality-model")
-    REG.save(model, path)
+    path = _quality_model(data_dir, spark)
+    REG.save(REG.fit(REG.parse_samples(read_table(spark, data_dir, "quality_samples"))), path)
     return REG.coefficients(spark, REG.load(path))
 
 
+def _quality_model(data_dir: str, spark: SparkSession) -> str:
+    """Where the application keeps the quality model of a data folder."""
+    return os.path.join(shared_dir(spark), f"quality-model-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+
+
 def quality_regression_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the quality model, reload it and score every usable
-    line (labelled or not)."""
+    """Score every usable line (labelled or not) with the model that
+    :func:`quality_regression_train` saved; it is trained first if it wasn't."""
     lines = read_table(spark, data_dir, "quality_samples")
-    path = scratch_path(spark, "quality-model")
-    REG.save(REG.fit(REG.parse_samples(lines)), path)
+    path = _quality_model(data_dir, spark)
+    if not keyed.child_dirs(spark, path):
+        quality_regression_train(spark, data_dir)
     return REG.predict(REG.load(path), REG.parse_samples(lines, labelled_only=False))
 
 

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ESCAPES = [("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")]
+# Tasks that write one partition value.
+WRITERS = 8
+
 
 def write_tab_text(df: DataFrame, path: str, cols: list[str] | None = None) -> None:
-    """One line per row, fields joined by TAB (NULL written as empty)."""
-    cols = cols or df.columns
-    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+    """One line per row, fields joined by TAB (NULL written as empty).  A
+    backslash, TAB or line break inside a value is written as ``\\\\``, ``\\t``,
+    ``\\n`` or ``\\r``."""
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        for raw, written in ESCAPES:
+            text = F.replace(text, F.lit(raw), F.lit(written))
+        return text
+
+    line = F.concat_ws("\t", *[field(c) for c in cols or df.columns])
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
@@ -25,14 +36,17 @@ def write_partitioned_table(df: DataFrame, path: str, partition_cols: list[str],
     """Write partitioned Parquet; a rerun replaces only the partitions it
     contains (dynamic partition overwrite) instead of appending.
 
-    With ``spread_cols`` the rows are first range-partitioned on the
-    partition columns followed by the spread columns: each task then holds
-    a contiguous slice, so it writes files for few partition values, and a
-    hot partition value (one busy day or event type) is cut over several
-    tasks instead of landing in one, as hash-partitioning on the partition
-    columns alone would do.
+    With ``spread_cols`` the rows of a partition value are first dealt to
+    ``WRITERS`` tasks by a hash of those columns: each task writes files for
+    few partition values, and a hot one (a busy day or event type) is cut
+    over several tasks.
     """
     if spread_cols:
-        df = df.repartitionByRange(*partition_cols, *spread_cols)
+        df = spread_by(df, partition_cols, spread_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+
+
+def spread_by(df: DataFrame, partition_cols: list[str], spread_cols: list[str]) -> DataFrame:
+    """Rows of equal ``partition_cols`` dealt to at most ``WRITERS`` tasks."""
+    return df.repartition(*partition_cols, F.pmod(F.xxhash64(*spread_cols), F.lit(WRITERS)))

@@ -15,21 +15,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; filters and projections applied
     later are pushed into the Parquet scan by Catalyst."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields
-    fewer input splits than cores (a single large row group, say).
-
-    Meant for CPU-heavy per-row work such as log parsing.  A large input
-    already has at least as many splits as cores and is left as it is, so
-    no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # A client-only session (Spark Connect) exposes no split count; the
-        # server plans the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
