@@ -3,7 +3,8 @@
 Parquet cannot be updated in place and a path being read must not be
 overwritten, so every upsert writes a complete new version into its own
 folder ``<root>/version=<n>``.  A version is visible once Spark's
-``_SUCCESS`` marker exists.  Version numbers are chosen by the caller (a
+``_SUCCESS`` marker exists.  Of the versions written by one application the
+newest ``KEPT`` stay; it removes its older ones.  Version numbers are chosen by the caller (a
 stream uses its batch id), which makes a replayed batch rewrite its own
 folder with the same content instead of applying twice.
 """
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
+KEPT = 3
+# Version folders that this application has written, oldest first, by store.
+_WRITTEN: dict[str, list[str]] = {}
 
 
 def _fs(spark: SparkSession, root: str):
@@ -68,6 +72,13 @@ def read_version(spark: SparkSession, root: str, version: int | None = None,
 def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
+    written = _WRITTEN.setdefault(root, [])
+    if path in written:
+        written.remove(path)
+    written.append(path)
+    while len(written) > KEPT:
+        fs, old = _fs(df.sparkSession, written.pop(0))
+        fs.delete(old, True)
     return path
 
 
@@ -101,6 +112,10 @@ def add_version(spark: SparkSession, root: str, delta: DataFrame, keys: Sequence
 
 
 def point_table(spark: SparkSession, table: str, path: str) -> None:
-    """Point a catalog table at a written version (a metadata change only)."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
+    """Point a catalog table at a written version (a metadata change only);
+    readers find the table at any time."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")

@@ -35,10 +35,11 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
-def parse_and_locate(lines: DataFrame, prepared_ranges) -> DataFrame:
+def parse_and_locate(lines: DataFrame, prepared_ranges, keys: list[str] | None = None) -> DataFrame:
     """Stateless: good events with their location (a stream-static join
-    against the broadcast range dimension)."""
-    return G.geo_enrich(B.good_events(B.parse_beacons(lines)), None, prepared=prepared_ranges)
+    against the broadcast range dimension).  ``keys`` are the parameters to
+    parse, all if None."""
+    return G.geo_enrich(B.good_events(B.parse_beacons(lines, keys=keys)), None, prepared=prepared_ranges)
 
 
 def cached_ranges(ranges: DataFrame):
@@ -69,17 +70,21 @@ def run_region_upsert(lines: DataFrame, prepared_ranges, store_root: str,
     keyed by day, country and province; absolute totals make a replayed
     batch harmless there too.
     """
-    counts = region_counts(parse_and_locate(lines, prepared_ranges))
+    counts = region_counts(parse_and_locate(lines, prepared_ranges, ["en"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        path = keyed.upsert_version(spark, store_root, batch, REGION_KEY, batch_id)
-        if table:
-            keyed.point_table(spark, table, path)
-        if jdbc:
-            upsert_jdbc(batch.select("day", "country", "province", "events"), jdbc["url"], jdbc["table"],
-                        ["day", "country", "province"], jdbc["properties"],
-                        dialect=jdbc.get("dialect", "mysql"))
+        batch = batch.persist()  # each reading would update the running counts again
+        try:
+            path = keyed.upsert_version(spark, store_root, batch, REGION_KEY, batch_id)
+            if table:
+                keyed.point_table(spark, table, path)
+            if jdbc:
+                upsert_jdbc(batch.select("day", "country", "province", "events"), jdbc["url"], jdbc["table"],
+                            ["day", "country", "province"], jdbc["properties"],
+                            dialect=jdbc.get("dialect", "mysql"))
+        finally:
+            batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, available_now, processing_time)
@@ -95,10 +100,14 @@ def moderator_counts(events: DataFrame) -> DataFrame:
 def run_moderator_totals(lines: DataFrame, store_root: str, checkpoint: str,
                          available_now: bool = False,
                          processing_time: str | None = "1 second") -> StreamingQuery:
-    counts = moderator_counts(B.good_events(B.parse_beacons(lines)))
+    counts = moderator_counts(B.good_events(B.parse_beacons(lines, keys=["en", "bc_person"])))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert_version(batch.sparkSession, store_root, batch, ["bc_person"], batch_id)
+        batch = batch.persist()
+        try:
+            keyed.upsert_version(batch.sparkSession, store_root, batch, ["bc_person"], batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
                   available_now, processing_time)
@@ -144,7 +153,7 @@ def run_parse_enrich(lines: DataFrame, prepared_ranges, out_path: str, checkpoin
 
 
 def event_type_counts(lines: DataFrame) -> DataFrame:
-    return (B.good_events(B.parse_beacons(lines)).groupBy(B.param("en").alias("en"))
+    return (B.good_events(B.parse_beacons(lines, keys=["en"])).groupBy(B.param("en").alias("en"))
             .agg(F.count(F.lit(1)).alias("events")))
 
 
@@ -169,7 +178,7 @@ def run_ranked_regions(lines: DataFrame, prepared_ranges, out_root: str, checkpo
                        processing_time: str | None = "1 second") -> StreamingQuery:
     """After every batch, the complete running table ranked by events
     (descending; ties by country, province, day), one folder per batch."""
-    counts = region_counts(parse_and_locate(lines, prepared_ranges))
+    counts = region_counts(parse_and_locate(lines, prepared_ranges, ["en"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ranked = R.global_position(batch, [F.desc("events"), F.asc("country"), F.asc("province"),
@@ -185,7 +194,7 @@ def run_region_snapshots(lines: DataFrame, prepared_ranges, out_root: str,
                          checkpoint: str, available_now: bool = False,
                          processing_time: str | None = "1 second") -> StreamingQuery:
     """A complete snapshot of the running regional counts per batch id."""
-    counts = region_counts(parse_and_locate(lines, prepared_ranges))
+    counts = region_counts(parse_and_locate(lines, prepared_ranges, ["en"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_root, f"batch_id={batch_id}"))
@@ -194,14 +203,15 @@ def run_region_snapshots(lines: DataFrame, prepared_ranges, out_root: str,
                   available_now, processing_time)
 
 
-def windowed_region_counts(located: DataFrame, watermark: str = "2 days",
+def windowed_region_counts(located: DataFrame, watermark: str = "4 days",
                            offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     """Daily regional counts over event-time windows that start at local
     midnight.  The watermark closes a day once event time has moved
     ``watermark`` past its end; its state is then dropped and later lines
     for it are ignored (Spark drops late lines by the watermark of the
     previous micro-batch, so a closing day can still take lines of the
-    batch that closes it).  Days are written once, when closed."""
+    batch that closes it).  The default is longer than the three days that
+    lines are known to take."""
     shift = f"{(24 - offset_hours) % 24} hours"
     ev = located.filter(B.has_param("en")).withWatermark("ts", watermark)
     return (ev.groupBy("country", "province", F.window("ts", "1 day", "1 day", shift).alias("w"))
@@ -210,13 +220,23 @@ def windowed_region_counts(located: DataFrame, watermark: str = "2 days",
                     "events"))
 
 
-def run_windowed_region_counts(lines: DataFrame, prepared_ranges, out_path: str,
-                               checkpoint: str, watermark: str = "2 days",
+def run_windowed_region_counts(lines: DataFrame, prepared_ranges, store_root: str,
+                               checkpoint: str, watermark: str = "4 days",
                                available_now: bool = False,
                                processing_time: str | None = "1 second") -> StreamingQuery:
-    counts = windowed_region_counts(parse_and_locate(lines, prepared_ranges), watermark)
-    writer = counts.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
+    """Keep the counts of all days, open ones included, in a keyed store; the
+    watermark bounds the state, not the report."""
+    counts = windowed_region_counts(parse_and_locate(lines, prepared_ranges, ["en"]), watermark)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            keyed.upsert_version(batch.sparkSession, store_root, batch, REGION_KEY, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+                  available_now, processing_time)
 
 
 def run_batch_word_counts(texts: DataFrame, text_col: str, out_root: str, checkpoint: str,

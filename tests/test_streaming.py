@@ -101,5 +101,5 @@ def test_windowed_counts_drop_late_lines_after_watermark(spark, small_dir, tmp_p
     out = str(tmp_path / "out")
     jobs.run_windowed_region_counts(stream, ranges, out, str(tmp_path / "ckpt"), watermark="1 day",
                                     available_now=True).awaitTermination()
-    got = {r["day"].isoformat(): r["events"] for r in spark.read.parquet(out).collect()}
-    assert got == {"2024-01-01": 3}
+    got = {r["day"].isoformat(): r["events"] for r in keyed.read_version(spark, out).collect()}
+    assert got == {"2024-01-01": 3, "2024-01-06": 2}
