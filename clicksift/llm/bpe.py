@@ -7,8 +7,12 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from clicksift.llm.spread import small_batches
 
 #: How a text is split before its parts are encoded.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -81,48 +85,49 @@ def decode(tokenizer, ids: list[int]) -> bytes:
     return decode(tokenizer, ids[:half]) + decode(tokenizer, ids[half:])
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, text: str = "text",
+                 decoded: bool = False) -> DataFrame:
     """Replace the text column by ``n_tokens`` and ``token_ids``.
 
     ``token_ids`` holds the ids as little-endian unsigned 32-bit integers, the
     form in which training jobs read them.  Each match of the split pattern is
     encoded by the ranks of the file, which every worker reads at
     ``ranks_path``; strings of special tokens are ordinary text.  Null and
-    empty texts have no tokens.  Other columns stay; those named like an added
-    one are replaced.
+    empty texts have no tokens.  With ``decoded``, the ids are decoded again at
+    once, as ``decode_texts`` does.  Other columns stay; those named like an
+    added one are replaced.
     """
-    import numpy as np
+    def run(tokenizer, batch: pd.DataFrame) -> pd.DataFrame:
+        ids = [encode(tokenizer, t) if t else [] for t in batch[text]]
+        out = batch.drop(columns=text).assign(n_tokens=[len(x) for x in ids],
+                                              token_ids=[np.array(x, "<u4").tobytes() for x in ids])
+        return _with_decoded(tokenizer, out) if decoded else out
 
-    docs = docs.drop("n_tokens", "token_ids")
+    docs = docs.drop("n_tokens", "token_ids", *["decoded"] * decoded)
     kept = [f for f in docs.schema.fields if f.name != text]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(ranks_path, pattern)
-        for batch in batches:
-            ids = [encode(tokenizer, t) if t else [] for t in batch[text]]
-            yield batch.drop(columns=text).assign(
-                n_tokens=[len(x) for x in ids], token_ids=[np.array(x, "<u4").tobytes() for x in ids])
-
-    schema = _schema(kept, "n_tokens bigint, token_ids binary")
-    return docs.mapInPandas(run, schema)
+    return _per_batch(docs, run, ranks_path, pattern,
+                      _schema(kept, "n_tokens bigint, token_ids binary" + ", decoded binary" * decoded))
 
 
 def decode_texts(encoded: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
     """Add ``decoded``, the UTF-8 bytes that ``token_ids`` stand for."""
-    import numpy as np
-
     encoded = encoded.drop("decoded")
+    return _per_batch(encoded, _with_decoded, ranks_path, pattern, _schema(encoded.schema.fields, "decoded binary"))
+
+
+def _with_decoded(tokenizer, batch: pd.DataFrame) -> pd.DataFrame:
+    return batch.assign(decoded=[decode(tokenizer, np.frombuffer(x, "<u4").tolist()) for x in batch["token_ids"]])
 
+
+def _per_batch(rows: DataFrame, step, ranks_path: str, pattern: str, schema) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(ranks_path, pattern)
         for batch in batches:
-            yield batch.assign(decoded=[decode(tokenizer, np.frombuffer(x, "<u4").tolist())
-                                        for x in batch["token_ids"]])
-
-    return encoded.mapInPandas(run, _schema(encoded.schema.fields, "decoded binary"))
+            yield step(tokenizer, batch)
 
+    small_batches()
+    return rows.mapInPandas(run, schema)
 
-def _schema(fields, added: str):
-    from pyspark.sql.types import StructType
 
+def _schema(fields, added: str) -> StructType:
     return StructType([*fields, *StructType.fromDDL(added).fields])

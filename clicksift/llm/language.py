@@ -11,10 +11,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksift.llm.spread import small_batches
+
 #: Texts are parsed in blocks of this many characters, many blocks at a time.
 BLOCK = 512
 #: Letters that an automaton tells apart; rarer ones always end a phrase.
-LETTERS = 94
+LETTERS = 62
 _OTHER_LETTER, _GAP = 0, 1
 _ENDS = np.int32(1 << 30)
 
@@ -141,7 +143,7 @@ class CrossParser:
         return phrases * self.bits / np.maximum(sizes, 1)[:, None], has_letter
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(samples)
 
@@ -168,9 +170,9 @@ def identify(text: str | Column, samples: dict[str, str]) -> Column:
         names = np.array(parser.languages, object)
         known = texts.fillna("").tolist()
         start = 0
-        while start < len(known):  # texts of a few million characters at a time
+        while start < len(known):  # texts of a million characters at a time
             size, end = 0, start
-            while end < len(known) and (end == start or size + len(known[end]) <= 4_000_000):
+            while end < len(known) and (end == start or size + len(known[end]) <= 1_000_000):
                 size += len(known[end])
                 end += 1
             rates, has_letter = parser.rates(known[start:end])
@@ -182,4 +184,5 @@ def identify(text: str | Column, samples: dict[str, str]) -> Column:
             start = end
         return out
 
+    small_batches()
     return predict(text)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksift.llm.spread import earlier_totals, hash_fraction
+from clicksift.llm.spread import earlier_totals, hash_fraction, join_side, saved
 
 
 def word_count(text: str) -> Column:
@@ -75,22 +75,30 @@ def mix_sources(docs: DataFrame, weights: DataFrame, *, doc_id: str = "doc_id",
 
     ``weights`` has one row (``source``, ``weight``) per source; null is a
     source of its own.  Sizes are whole numbers, not null.  Documents of size
-    0 are never taken.  Rows repeated under one id each count.  An empty table
-    gives an empty mix.  Columns named like an added one are replaced.
+    0 are never taken.  Rows repeated under one id each count; if the cut falls
+    on them, each is cut there.  An empty table an empty mix.  Columns named like an added one are replaced.
     """
-    rows = docs.drop("source_size", "target", "taken").withColumn("_source", F.coalesce(F.concat(F.lit("="), source), F.lit("")))
-    targets = source_targets(docs, weights, source, size, max_epochs, budget).withColumn(
-        "_source", F.coalesce(F.concat(F.lit("="), source), F.lit(""))).drop(source)
-    rows = rows.withColumn("_place", hash_fraction(F.lit(seed), F.col(doc_id)))
-    rows = earlier_totals(rows, "_source", F.col("_place"), ["_place", doc_id, size], size, "_before",
-                          docs.count())
-    wanted = F.round("target").cast("long")
-    epochs = F.coalesce(F.floor(F.try_divide(wanted, F.col("source_size"))), F.lit(0)).cast("long")
-    last = F.greatest(F.lit(0), F.least(F.col(size), F.col("_rest") - F.col("_before")))
-    return (rows.join(targets, "_source").withColumn("_epochs", epochs)
-            .withColumn("_rest", wanted - F.col("_epochs") * F.col("source_size"))
+    key = F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+    place = F.struct(hash_fraction(F.lit(seed), F.col(doc_id)).alias("hash"), F.col(doc_id).alias("id"),
+                     F.col(size).alias("size"))
+    sizes = saved(docs.select(key.alias("_source"), place.alias("_place"), F.col(size).alias("_size"), source))
+    targets = (source_targets(sizes, weights, source, "_size", max_epochs, budget)
+               .withColumn("_source", key).drop(source)
+               .withColumn("_wanted", F.round("target").cast("long"))
+               .withColumn("_epochs", F.coalesce(F.floor(F.try_divide("_wanted", "source_size")), F.lit(0)).cast("long"))
+               .withColumn("_rest", F.col("_wanted") - F.col("_epochs") * F.col("source_size")))
+    before = earlier_totals(sizes.select("_source", "_place", "_size"), "_source", F.col("_place.hash"), ["_place"],
+                            "_size", "_before", sizes.count())
+    cut = (before.join(targets.select("_source", "_rest"), "_source")
+           .where((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("_size") >= F.col("_rest")))
+           .groupBy("_source").agg(F.min("_place").alias("_cut"),
+                                   F.min(F.col("_rest") - F.col("_before")).alias("_part")))
+    # One row per source; the documents themselves stay where they are.
+    plan = join_side(targets.drop("_wanted", "_rest").join(cut, "_source", "left"))
+    last = F.when(place < F.col("_cut"), F.col(size)).when(place == F.col("_cut"), F.col("_part")).otherwise(0)
+    return (docs.drop("source_size", "target", "taken").withColumn("_source", key).join(plan, "_source")
             .withColumn("taken", (F.col("_epochs") * F.col(size) + last).cast("long"))
-            .drop("_source", "_place", "_before", "_epochs", "_rest"))
+            .drop("_source", "_epochs", "_cut", "_part"))
 
 
 def repeat_texts(mixed: DataFrame, text: str = "text", size: str = "size") -> DataFrame:

@@ -38,7 +38,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.encode_texts(docs, ranks, decoded=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

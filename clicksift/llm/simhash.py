@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksift.llm.spread import connected_components, meeting_groups, saved
+from clicksift.llm.spread import connected_components, meeting_groups, saved, small_batches
 
 #: A fingerprint is cut into this many more pieces than bits may differ, so
 #: that at least ``SHARED`` pieces of two linked fingerprints are equal.
@@ -32,6 +32,7 @@ def fingerprint(text: str | Column, shingle: int = 3) -> Column:
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([_simhash(t, shingle) for t in texts], dtype="int64")
 
+    small_batches()
     return hashed(text)
 
 

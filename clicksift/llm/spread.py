@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksift.session import shared_dir
@@ -18,6 +18,22 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_batches() -> None:
+    """Hand rows to Python workers a few megabytes at a time.
+
+    Texts differ so much in length that a fixed number of them has no bound.
+    The setting holds for the session from now on.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
+def join_side(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """``rows`` for one side of a join, computed once: sent to all tasks if
+    there are at most ``most`` (of a few short columns), else shuffled."""
+    rows = saved(rows)
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def hash_fraction(*columns: Column) -> Column:
     """A reproducible pseudo-random number in [0, 1) made from the columns."""
     return (F.xxhash64(*columns).cast("double") / F.lit(2.0**64) + F.lit(0.5)) % F.lit(1.0)

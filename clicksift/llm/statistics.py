@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksift.llm.spread import small_batches
+
 #: Counts of each text: words, characters in words, characters of
 #: ``[#*$%&|<>]``, lines with a word that are equal to an earlier line, words
 #: in windows that occur twice or more in the text, characters, letters,
@@ -86,6 +88,7 @@ def with_counts(docs: DataFrame, text: str = "text", into: str = "counts") -> Da
     def counted(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([count_text(t) for t in texts], columns=COUNTS, dtype="int64")
 
+    small_batches()
     return docs.withColumn(into, counted(text))
 
 

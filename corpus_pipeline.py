@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksift.llm import bpe, classifier, language, mixing, simhash, statistics
+from clicksift.llm.spread import join_side
 from clicksift.session import scratch_path
 from clicksift.sources.tables import read_table
 
@@ -49,13 +50,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
-    Rows repeated under one id count as one document.  Rows without an id
-    can't be told apart and go.
+    Rows repeated under one id are one document and stay or go together.  Rows
+    without an id stay.
     """
     docs = docs.select(COLUMNS)
-    kept = (simhash.near_duplicates(docs, shingle=3, radius=3).where(F.col("doc_id") == F.col("component_id"))
-            .select("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    copies = (simhash.near_duplicates(docs, shingle=3, radius=3).where(F.col("doc_id") != F.col("component_id"))
+              .select("doc_id"))
+    return docs.join(join_side(copies), "doc_id", "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     text = F.coalesce("text", F.lit(""))
     digested = docs.select("doc_id", "lang", "source", "text", F.sha2(F.encode(text, "UTF-8"), 256).alias("digest"))
-    decoded = bpe.decode_texts(bpe.encode_texts(digested, ranks), ranks)
+    decoded = bpe.encode_texts(digested, ranks, decoded=True)
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids",
                           (F.sha2("decoded", 256) == F.col("digest")).alias("exact"))
 
