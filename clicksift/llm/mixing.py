@@ -87,6 +87,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, *, doc_id: str = "doc_id",
                .withColumn("_wanted", F.round("target").cast("long"))
                .withColumn("_epochs", F.coalesce(F.floor(F.try_divide("_wanted", "source_size")), F.lit(0)).cast("long"))
                .withColumn("_rest", F.col("_wanted") - F.col("_epochs") * F.col("source_size")))
+    targets = join_side(targets)
     before = earlier_totals(sizes.select("_source", "_place", "_size"), "_source", F.col("_place.hash"), ["_place"],
                             "_size", "_before", sizes.count())
     cut = (before.join(targets.select("_source", "_rest"), "_source")
