@@ -23,21 +23,27 @@ _ENDS = np.int32(1 << 30)
 
 def sample_texts(labelled: DataFrame, *, text: str = "text", lang: str = "lang", texts_per_language: int = 200,
                  characters: int = 30_000) -> dict[str, str]:
-    """Training text for each language: at most ``texts_per_language``
-    different texts, chosen by hash, of which ``characters`` are used.
+    """Training text for each language: at most ``characters`` characters,
+    taken in passages from at most ``texts_per_language`` different texts.
 
-    Copies count once, so that a text with many copies does not crowd out the
-    others.  Rows without text or language are left out.
+    Texts, and the place of the passage in each, are chosen by hash; the fewer
+    texts a language has, the longer are the passages.  Copies count once, so
+    that a text with many copies does not crowd out the others.  Rows without
+    text or language are left out.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.length(text) > 0))
     rows = rows.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
     order = Window.partitionBy("lang").orderBy("mark")
     marks = (rows.groupBy("lang", "mark").count().withColumn("n", F.row_number().over(order))
-             .where(F.col("n") <= texts_per_language).select("lang", "mark"))
+             .where(F.col("n") <= texts_per_language)
+             .withColumn("texts", F.count("*").over(Window.partitionBy("lang"))).select("lang", "mark", "texts"))
+    # Twice an equal share each, since some texts are shorter.
+    share = F.ceil(2 * characters / F.col("texts")).cast("int")
+    places = F.greatest(F.lit(1), F.length("text") - share + 1)
+    passage = F.substring("text", (F.pmod("mark", places) + 1).cast("int"), share)
     # One row per language and chosen text: a bounded table.
-    share = characters // texts_per_language * 4
     chosen = (rows.join(F.broadcast(marks), ["lang", "mark"]).groupBy("lang", "mark")
-              .agg(F.min(F.substring("text", 1, share)).alias("text")))
+              .agg(F.min(passage).alias("text")))
     found: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "mark").collect():
         found.setdefault(row["lang"], []).append(row["text"])
