@@ -7,10 +7,11 @@ one partial row per (task, session), never whole events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, MS_PER_HOUR, local_day, local_hour
+from clicksift.functions.localtime import (DEFAULT_OFFSET_HOURS, MS_PER_DAY, MS_PER_HOUR, local_day, local_hour,
+                                           offset_ms)
 from clicksift.operators.beacons import param
 from clicksift.operators.relational import adjacent_pairs
 
@@ -118,6 +119,57 @@ def session_landing_pages(events: DataFrame, key: str = "sessionId") -> DataFram
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
+def peak_sessions(lengths: DataFrame, offset_hours: float = DEFAULT_OFFSET_HOURS) -> DataFrame:
+    """Per local day, the most sessions open in one millisecond (``peak``) and
+    the first such millisecond (``peak_ms``).
+
+    Openings and closings are summed up per millisecond, then per minute, and
+    each minute starts from the total of those before it, so no task holds a
+    whole day of changes.
+    """
+    first, last = F.col("start_ms") + offset_ms(offset_hours), F.col("start_ms") + F.col("length_ms") + offset_ms(
+        offset_hours)
+    day_of = lambda ms: F.floor(ms / F.lit(MS_PER_DAY)).cast("long")
+    # Milliseconds are local and count from the start of the day from here on.
+    parts = (lengths.select(first.alias("first"), last.alias("last"),
+                            F.explode(F.sequence(day_of(first), day_of(last))).alias("day"))
+             .select("day", F.greatest(F.lit(0), F.col("first") - F.col("day") * MS_PER_DAY).alias("opens"),
+                     (F.col("last") - F.col("day") * MS_PER_DAY + 1).alias("closes")))
+    change = F.explode(F.array(F.struct(F.col("opens").alias("ms"), F.lit(1).alias("n")),
+                               F.struct(F.col("closes").alias("ms"), F.lit(-1).alias("n"))))
+    changes = (parts.select("day", change.alias("c")).where(F.col("c.ms") < MS_PER_DAY)
+               .groupBy("day", F.floor(F.col("c.ms") / 60_000).alias("minute"), F.col("c.ms").alias("ms"))
+               .agg(F.sum("c.n").alias("n")))
+    within = Window.partitionBy("day", "minute").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
+    minutes = (changes.withColumn("open", F.sum("n").over(within)).groupBy("day", "minute")
+               .agg(F.sum("n").alias("n"), F.max(F.struct("open", (-F.col("ms")).alias("before"))).alias("top")))
+    earlier = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.col("top.open") + F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    return (minutes.select("day", F.struct(level.alias("open"), "top.before").alias("top"))
+            .groupBy("day").agg(F.max("top").alias("top"))
+            .select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("top.open").alias("peak"),
+                    (F.col("day") * MS_PER_DAY - offset_ms(offset_hours) - F.col("top.before")).alias("peak_ms")))
+
+
+def related_contents(events: DataFrame, k: int = 10, key: str = "sessionId") -> DataFrame:
+    """For each content, the ``k`` others viewed in most of its sessions; ties
+    go to the smaller content id.
+
+    Each pair of contents is counted in one direction only and turned round
+    once it is a single row.
+    """
+    seen = content_session_events(events, key).select("session_id", "cont_id").distinct()
+    other = seen.withColumnRenamed("cont_id", "related_id")
+    pairs = (seen.join(other, "session_id").where(F.col("cont_id") < F.col("related_id"))
+             .groupBy("cont_id", "related_id").agg(F.count(F.lit(1)).alias("sessions")))
+    both = F.explode(F.array(F.struct("cont_id", "related_id"),
+                             F.struct(F.col("related_id").alias("cont_id"), F.col("cont_id").alias("related_id"))))
+    order = Window.partitionBy("cont_id").orderBy(F.desc("sessions"), "related_id")
+    return (pairs.select(both.alias("p"), "sessions").select("p.cont_id", "p.related_id", "sessions")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("cont_id", "related_id", "rank", "sessions"))
+
+
 def split_by_gap(events: DataFrame, gap_ms: int = 1_800_000, device_key: str = "uuid") -> DataFrame:
     """Sessions of clients that send no session id: a device's events belong
     together until none comes for more than ``gap_ms``.

@@ -227,6 +227,16 @@ def session_gap_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.split_by_gap(events(spark, data_dir, keys=["uuid"]))
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions open at once on each local day, and when."""
+    return S.peak_sessions(S.session_lengths(events(spark, data_dir, keys=SESSION_KEYS)))
+
+
+def related_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every content, the ten others that share most sessions with it."""
+    return S.related_contents(events(spark, data_dir, keys=CONTENT_SESSION_KEYS))
+
+
 def session_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per landing content."""
     return S.session_landing_pages(events(spark, data_dir, keys=CONTENT_SESSION_KEYS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksift.operators.beacons import good_events, parse_beacons
 from clicksift.operators.geo import geo_enrich, prepare_city_ranges
-from clicksift.sources.tables import read_table
+from clicksift.sources.tables import last_change, read_table, table_path
 
 
 def beacon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +32,16 @@ _LISTINGS: dict[tuple[str, str], tuple] = {}
 
 def city_listing(spark: SparkSession, data_dir: str):
     """The city-range listing of ``data_dir`` (see ``geo.prepare_city_ranges``),
-    built once per application and cached: it is a small dimension that
-    every located report joins."""
+    cached until the table changes: it is a small dimension that every
+    located report joins."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _LISTINGS:
+    change = last_change(spark, table_path(data_dir, "ip_city_ranges"))
+    if key not in _LISTINGS or _LISTINGS[key][0] != change:
+        for old in _LISTINGS.pop(key, (None, ()))[1]:
+            old.unpersist()
         listed, marks = prepare_city_ranges(read_table(spark, data_dir, "ip_city_ranges"))
-        _LISTINGS[key] = (listed.cache(), marks.cache())
-    return _LISTINGS[key]
+        _LISTINGS[key] = (change, (listed.cache(), marks.cache()))
+    return _LISTINGS[key][1]
 
 
 def located_events(spark: SparkSession, data_dir: str, ip_col: str = "ip", keys=None) -> DataFrame:

@@ -90,6 +90,29 @@ def run_region_upsert(lines: DataFrame, prepared_ranges, store_root: str,
     return _start(writer, checkpoint, available_now, processing_time)
 
 
+def run_region_users(lines: DataFrame, prepared_ranges, store_root: str, checkpoint: str,
+                     available_now: bool = False,
+                     processing_time: str | None = "1 second") -> StreamingQuery:
+    """Running distinct visitors per (country, province, local day).
+
+    The stream's state holds every visitor seen in a region and day, so each
+    batch brings only new ones, which are added to the stored counts.  There
+    is no watermark: late lines count for their own day, and the state grows
+    with the visitors.  It is spread over the shuffle partitions.
+    """
+    located = parse_and_locate(lines, prepared_ranges, ["en", "uuid"]).where(
+        B.has_param("en") & B.param("uuid").isNotNull())
+    visitors = located.select("country", "province", local_day(F.col("ts_ms")).alias("day"),
+                              B.param("uuid").alias("uuid")).dropDuplicates()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy(*REGION_KEY).agg(F.count(F.lit(1)).alias("users"))
+        keyed.add_version(batch.sparkSession, store_root, new, REGION_KEY, ["users"], batch_id)
+
+    return _start(visitors.writeStream.outputMode("append").foreachBatch(sink), checkpoint,
+                  available_now, processing_time)
+
+
 def moderator_counts(events: DataFrame) -> DataFrame:
     """Running count of moderation events per moderator (no day, no
     de-duplication)."""
@@ -165,12 +188,14 @@ def union_feeds(feeds: list[DataFrame]) -> DataFrame:
     return out
 
 
-def run_to_memory(df: DataFrame, name: str, checkpoint: str, mode: str = "complete",
-                  available_now: bool = False,
+def run_snapshots(counts: DataFrame, out_root: str, checkpoint: str, available_now: bool = False,
                   processing_time: str | None = "1 second") -> StreamingQuery:
-    """Keep the result in an in-memory table (for small reports and tests)."""
-    writer = df.writeStream.format("memory").queryName(name).outputMode(mode)
-    return _start(writer, checkpoint, available_now, processing_time)
+    """A complete snapshot of running counts per batch id."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out_root, f"batch_id={batch_id}"))
+
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint,
+                  available_now, processing_time)
 
 
 def run_ranked_regions(lines: DataFrame, prepared_ranges, out_root: str, checkpoint: str,
@@ -195,12 +220,7 @@ def run_region_snapshots(lines: DataFrame, prepared_ranges, out_root: str,
                          processing_time: str | None = "1 second") -> StreamingQuery:
     """A complete snapshot of the running regional counts per batch id."""
     counts = region_counts(parse_and_locate(lines, prepared_ranges, ["en"]))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_root, f"batch_id={batch_id}"))
-
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(sink), checkpoint,
-                  available_now, processing_time)
+    return run_snapshots(counts, out_root, checkpoint, available_now, processing_time)
 
 
 def windowed_region_counts(located: DataFrame, watermark: str = "4 days",

@@ -13,6 +13,8 @@ import os
 
 import pytest
 
+from clicksift.operators import sessions
+from clicksift.operators.export import write_routed
 from clicksift.plans import beacon_queries as Q
 from tests import plain_parsing as plain
 
@@ -244,9 +246,11 @@ def test_top_contents_and_late_events(spark, odd_dir, plain_events):
 def test_event_width_and_kinds(spark, odd_dir, plain_events):
     width = collections.Counter((e["params"].get("en"), len(e["params"]) + 5) for e in plain_events)
     assert _as_dict(Q.event_width_profile(spark, odd_dir), ["en", "width"], ["events"]) == dict(width)
+    kinds = {r["alias"]: (r["kind_id"], r["kind_name"]) for r in
+             spark.read.parquet(os.path.join(odd_dir, "event_kinds.parquet")).collect() if r["alias"] is not None}
     en = collections.Counter(e["params"].get("en") for e in plain_events)
-    got = _as_dict(Q.label_event_kinds(spark, odd_dir), ["en"], ["events"])
-    assert got == {(k,): v for k, v in en.items()}
+    got = _as_dict(Q.label_event_kinds(spark, odd_dir), ["en"], ["kind_id", "kind_name", "events"])
+    assert got == {(k,): (*kinds.get(k, (None, None)), v) for k, v in en.items()}
 
 
 def test_unique_and_approx_visitors(spark, odd_dir, plain_events):
@@ -263,6 +267,85 @@ def test_unique_and_approx_visitors(spark, odd_dir, plain_events):
         assert abs(est - exact) <= max(0.1 * exact, 2)
 
 
+def test_approx_content_visitors(spark, odd_dir, plain_events):
+    exact = collections.defaultdict(set)
+    for e in plain_events:
+        if e["params"].get("contId") is not None and e["params"].get("uuid") is not None:
+            exact[e["params"]["contId"],].add(e["params"]["uuid"])
+    got = _as_dict(Q.approx_content_uv(spark, odd_dir), ["cont_id"], ["uv_approx"])
+    assert set(got) == set(exact)
+    assert all(abs(n - len(exact[k])) <= max(0.1 * len(exact[k]), 2) for k, n in got.items())
+
+
+def test_routed_events_lie_in_their_own_folder(spark, odd_dir, plain_events, tmp_path):
+    want = collections.Counter((e["file_name"], e["ts_ms"], _day(e["ts_ms"]), e["params"]["en"])
+                               for e in plain_events if e["params"].get("en") is not None)
+    routed = Q.routed_event_export(spark, odd_dir)
+    assert collections.Counter(tuple(r) for r in routed.collect()) == want
+    write_routed(routed, str(tmp_path / "routed"))
+    # Types are kept as text when the folders are read back.
+    stored = spark.read.schema(routed.schema).parquet(str(tmp_path / "routed"))
+    assert collections.Counter(tuple(r) for r in stored.select(*routed.columns).collect()) == want
+
+
+def test_wide_events_hold_each_events_fields(spark, odd_dir, plain_events):
+    def fields(e):
+        p = e["params"]
+        return (_day(e["ts_ms"]).strftime("%Y%m%d"), str(e["ts_ms"]), e["ip"] or "",
+                *[p.get(k) or "" for k in ("uuid", "en", "appId", "userId", "clientVersion")])
+
+    # Lines sent again into the same file are one event.
+    different = {(e["file_name"], e["ts_ms"], e["ip"], tuple(sorted(e["params"].items(), key=lambda x: x[0])))
+                 for e in plain_events}
+    want = collections.Counter(fields({"ts_ms": t, "ip": ip, "params": dict(p)}) for _, t, ip, p in different)
+    rows = Q.wide_event_export(spark, odd_dir).collect()
+    assert len({r["rowKey"] for r in rows}) == len(rows)
+    assert collections.Counter((r["rowKey"][:8], r["s_time"], r["ip"], r["uuid"], r["en"], r["app_id"], r["user_id"],
+                                r["ver"]) for r in rows) == want
+
+
+def test_peak_sessions(spark, odd_dir, plain_events):
+    spans = {}
+    for e in plain_events:
+        if e["params"].get("sessionId"):
+            a, b = spans.get(e["params"]["sessionId"], (e["ts_ms"], e["ts_ms"]))
+            spans[e["params"]["sessionId"]] = min(a, e["ts_ms"]), max(b, e["ts_ms"])
+    offset, length = 8 * 3_600_000, 86_400_000
+    opened = collections.defaultdict(set)
+    for a, b in spans.values():
+        for day in range((a + offset) // length, (b + offset) // length + 1):
+            opened[day].add(max(a, day * length - offset))
+    want = {}
+    for day, moments in opened.items():
+        levels = {t: sum(a <= t <= b for a, b in spans.values()) for t in moments}
+        peak = max(levels.values())
+        want[dt.date(1970, 1, 1) + dt.timedelta(day),] = (peak, min(t for t, n in levels.items() if n == peak))
+    assert _as_dict(Q.peak_concurrent_sessions(spark, odd_dir), ["day"], ["peak", "peak_ms"]) == want
+
+
+def test_peak_of_touching_sessions_and_midnight(spark):
+    midnight = 1_704_038_400_000  # 2024-01-01 at UTC+8
+    spans = [("a", midnight - 10, 20), ("b", midnight + 10, 0), ("c", midnight + 11, 5), ("d", midnight - 10, 0)]
+    rows = spark.createDataFrame(spans, "session_id string, start_ms long, length_ms long")
+    assert _as_dict(sessions.peak_sessions(rows), ["day"], ["peak", "peak_ms"]) == {
+        (dt.date(2023, 12, 31),): (2, midnight - 10), (dt.date(2024, 1, 1),): (2, midnight + 10)}
+
+
+def test_related_contents(spark, odd_dir, plain_events):
+    seen = collections.defaultdict(set)
+    for e in plain_events:
+        p = e["params"]
+        if p.get("sessionId") and p.get("en") in ("e_pv", "live") and p.get("contId") is not None:
+            seen[p["sessionId"]].add(p["contId"])
+    shared = collections.defaultdict(collections.Counter)
+    for contents in seen.values():
+        for a in contents:
+            shared[a].update(contents - {a})
+    want = {(a, b): (i, n) for a, others in shared.items()
+            for i, (b, n) in enumerate(sorted(others.items(), key=lambda x: (-x[1], x[0].encode()))[:10], 1)}
+    assert _as_dict(Q.related_contents(spark, odd_dir), ["cont_id", "related_id"], ["rank", "sessions"]) == want
+
+
 def test_source_menu_check(spark, odd_dir, plain_events):
     counts = {"all": [0, 0], "8212": [0, 0]}
     for e in plain_events:
