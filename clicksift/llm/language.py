@@ -34,8 +34,12 @@ def sample_texts(labelled: DataFrame, *, text: str = "text", lang: str = "lang",
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.length(text) > 0))
     rows = rows.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
     order = Window.partitionBy("lang").orderBy("mark")
-    marks = (rows.groupBy("lang", "mark").count().withColumn("n", F.row_number().over(order))
-             .where(F.col("n") <= texts_per_language)
+    # The first ones of each part of a language come first, so that no task
+    # gets the candidates of a whole language.
+    part = Window.partitionBy("lang", F.pmod("mark", F.lit(16))).orderBy("mark")
+    marks = (rows.groupBy("lang", "mark").count()
+             .withColumn("n", F.row_number().over(part)).where(F.col("n") <= texts_per_language)
+             .withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts_per_language)
              .withColumn("texts", F.count("*").over(Window.partitionBy("lang"))).select("lang", "mark", "texts"))
     # Twice an equal share each, since some texts are shorter.
     share = F.ceil(2 * characters / F.col("texts")).cast("int")
