@@ -98,9 +98,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, text:
     added one are replaced.
     """
     def run(tokenizer, batch: pd.DataFrame) -> pd.DataFrame:
-        ids = [encode(tokenizer, t) if t else [] for t in batch[text]]
-        out = batch.drop(columns=text).assign(n_tokens=[len(x) for x in ids],
-                                              token_ids=[np.array(x, "<u4").tobytes() for x in ids])
+        # One text at a time: a list of ids takes many times the room of its bytes.
+        ids = [np.array(encode(tokenizer, t) if t else [], "<u4").tobytes() for t in batch[text]]
+        out = batch.drop(columns=text).assign(n_tokens=[len(x) // 4 for x in ids], token_ids=ids)
         return _with_decoded(tokenizer, out) if decoded else out
 
     docs = docs.drop("n_tokens", "token_ids", *["decoded"] * decoded)

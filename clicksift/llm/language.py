@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -153,9 +153,26 @@ class CrossParser:
         return phrases * self.bits / np.maximum(sizes, 1)[:, None], has_letter
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(samples)
+def _predictions(parser: CrossParser | None, texts: pd.Series) -> pd.DataFrame:
+    out = pd.DataFrame({"lang_pred": "und", "score": np.zeros(len(texts))})
+    if parser is None:
+        return out
+    names = np.array(parser.languages, object)
+    known = texts.fillna("").tolist()
+    start = 0
+    while start < len(known):  # texts of a million characters at a time
+        size, end = 0, start
+        while end < len(known) and (end == start or size + len(known[end]) <= 1_000_000):
+            size += len(known[end])
+            end += 1
+        rates, has_letter = parser.rates(known[start:end])
+        best = rates.argmin(1)
+        odds = np.exp2(8 * (rates.min(1)[:, None] - rates))
+        rows = np.arange(start, end)[has_letter]
+        out.loc[rows, "lang_pred"] = names[best[has_letter]]
+        out.loc[rows, "score"] = (1 / odds.sum(1))[has_letter]
+        start = end
+    return out
 
 
 def identify(text: str | Column, samples: dict[str, str]) -> Column:
@@ -172,27 +189,11 @@ def identify(text: str | Column, samples: dict[str, str]) -> Column:
     chosen = tuple(sorted(samples.items()))
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"lang_pred": "und", "score": np.zeros(len(texts))})
-        if not chosen:
-            return out
-        parser = _parser(chosen)
-        names = np.array(parser.languages, object)
-        known = texts.fillna("").tolist()
-        start = 0
-        while start < len(known):  # texts of a million characters at a time
-            size, end = 0, start
-            while end < len(known) and (end == start or size + len(known[end]) <= 1_000_000):
-                size += len(known[end])
-                end += 1
-            rates, has_letter = parser.rates(known[start:end])
-            best = rates.argmin(1)
-            odds = np.exp2(8 * (rates.min(1)[:, None] - rates))
-            rows = np.arange(start, end)[has_letter]
-            out.loc[rows, "lang_pred"] = names[best[has_letter]]
-            out.loc[rows, "score"] = (1 / odds.sum(1))[has_letter]
-            start = end
-        return out
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Built for each task, so that workers don't keep the tables for later jobs.
+        parser = CrossParser(chosen) if chosen else None
+        for texts in batches:
+            yield _predictions(parser, texts)
 
     small_batches()
     return predict(text)
