@@ -6,14 +6,15 @@ per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksift.llm import (bpe, chat, classifier, language, mixing, rules, sharding, simhash, statistics, vectors,
-                           warc)
-from clicksift.llm.spread import hash_fraction, saved
+from clicksift.llm import (bpe, chat, classifier, codebooks, language, mixing, repetition, rules, sharding, simhash,
+                           statistics, vectors, warc, word_bpe)
+from clicksift.llm.spread import hash_fraction, join_side, saved
 from clicksift.session import scratch_path
 from clicksift.sources.tables import read_table
 
@@ -65,8 +66,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     @F.pandas_udf("n_turns long, turns_sha256 string, reply string")
     def read_back(texts, starts, ends, wholes):
-        import hashlib
-
         import pandas as pd
 
         out = []
@@ -137,3 +136,44 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return (statistics.with_counts(docs).select("doc_id", (_remainder(3) == 1).alias("held_out"),
                                                 classifier.score(ensemble).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight numbers of codebook entries, with its squared
+    error and that of all embeddings with its label."""
+    whole = codebooks.whole_vectors(read_table(spark, data_dir, "embeddings"))
+    books = codebooks.learn_codebooks(whole, parts=8, entries=16, rounds=6)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    coded = saved(whole.select("vec_id", "label", codebooks.compress("whole", books).alias("c")))
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("c.error").alias("label_error"))
+    code = F.array_join(F.transform("c.codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    return (coded.join(join_side(labels), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", code.alias("code"), F.col("c.error").alias("error"), "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in each document: how many there are, the one
+    with the most periods, and check sums of all runs and of the text in which
+    each run keeps only its first period."""
+    found = repetition.collapse_runs(docs.select("doc_id", "text"), least_length=6, least_periods=4)
+    # Runs come by start and period, and only one with more periods takes the place of another.
+    longest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return (found.withColumn("top", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                    F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def word_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's ids in a vocabulary with word ends,
+    and the digest of what they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = word_bpe.decode_texts(word_bpe.encode_texts(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
