@@ -5,30 +5,30 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from clicksift.llm.spread import small_batches
+from clicksift.llm.spread import released, small_batches
 
 #: How a text is split before its parts are encoded.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Longest text, in characters, that is encoded in one go; also the number of
 #: ids that are decoded in one go.
-LEAF = 8192
+LEAF = 512
 #: Width of the first window around a join, on either side.
 WINDOW = 64
 
-#: ASCII white space after a character that isn't white space.  The split
-#: pattern ends a match there whatever surrounds it: no match holds white space
-#: behind other characters.
-_SAFE = re.compile(r"(?<=\S)(?=[ \t\n\r\f\v])")
+#: Places where the split pattern ends a match whatever surrounds them: ASCII
+#: white space after another character, since no match holds white space behind
+#: others, and common punctuation after a letter of a common script, since no
+#: match holds it behind letters.
+_SAFE = re.compile(r"(?<=\S)(?=[ \t\n\r\f\v])|(?<=[A-Za-zа-яА-Яא-תء-غऄ-हก-ฮ\u4e00-\u9fff가-힣ぁ-ゖァ-ヺ])"
+                   r"(?=[!-/:-@\[-`{-~。、，！？：；（）《》「」『』…“”’،؟।])")
 
 
-@lru_cache(maxsize=4)
 def _tokenizer(ranks_path: str, pattern: str):
     import tiktoken
 
@@ -121,12 +121,12 @@ def _with_decoded(tokenizer, batch: pd.DataFrame) -> pd.DataFrame:
 
 def _per_batch(rows: DataFrame, step, ranks_path: str, pattern: str, schema) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(ranks_path, pattern)
+        tokenizer = _tokenizer(ranks_path, pattern)  # for this task only: it takes much memory
         for batch in batches:
             yield step(tokenizer, batch)
 
     small_batches()
-    return rows.mapInPandas(run, schema)
+    return rows.mapInPandas(lambda batches: released(run(batches)), schema)
 
 
 def _schema(fields, added: str) -> StructType:

@@ -79,7 +79,9 @@ def expand_replies(turns: DataFrame, *, conv_id: str = "conv_id", turn: str = "t
             for key, who, said in zip(batch[conv_id], batch[role], batch[text]):
                 if current is None or current[0] != key:
                     if current is not None:
-                        held += finish()
+                        done = finish()
+                        held += done
+                        size += sum(len(example[2]) for example in done)
                     current, context, example, open_turns = (key,), "", 0, False
                 who, said = who or "", said or ""
                 context += write_turn(who, said)

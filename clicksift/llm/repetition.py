@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from clicksift.llm.spread import small_batches
+from clicksift.llm.spread import released, small_batches
 
 
 def lyndon_lengths(words: list[int]) -> list[int]:
@@ -194,4 +194,4 @@ def collapse_runs(docs: DataFrame, text: str = "text", least_length: int = 6, le
 
     small_batches()
     added = StructType.fromDDL("runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string")
-    return docs.mapInPandas(run, StructType([*kept, *added.fields]))
+    return docs.mapInPandas(lambda batches: released(run(batches)), StructType([*kept, *added.fields]))

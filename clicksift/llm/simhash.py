@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksift.llm.spread import connected_components, meeting_groups, saved, small_batches
+from clicksift.llm.spread import connected_components, meeting_groups, released, saved, small_batches
 
 #: A fingerprint is cut into this many more pieces than bits may differ, so
 #: that at least ``SHARED`` pieces of two linked fingerprints are equal.
@@ -29,8 +30,8 @@ def fingerprint(text: str | Column, shingle: int = 3) -> Column:
     and texts without words have the fingerprint 0.
     """
     @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([_simhash(t, shingle) for t in texts], dtype="int64")
+    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return released(pd.Series([_simhash(t, shingle) for t in texts], dtype="int64") for texts in batches)
 
     small_batches()
     return hashed(text)

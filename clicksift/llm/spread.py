@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,21 @@ def small_batches() -> None:
     SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
+def released(results: Iterator) -> Iterator:
+    """``results`` of a task; then what it no longer needs goes back to the system.
+
+    Python workers live on for later jobs, and the memory that they only keep
+    in reserve would add up from job to job.
+    """
+    import pyarrow
+
+    yield from results
+    pyarrow.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def join_side(rows: DataFrame, most: int = 500_000) -> DataFrame:
     """``rows`` for one side of a join, computed once: sent to all tasks if
     there are at most ``most`` (of a few short columns), else shuffled."""

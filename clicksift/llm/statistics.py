@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksift.llm.spread import small_batches
+from clicksift.llm.spread import released, small_batches
 
 #: Counts of each text: words, characters in words, characters of
 #: ``[#*$%&|<>]``, lines with a word that are equal to an earlier line, words
@@ -85,8 +87,9 @@ def count_text(text: str | None) -> tuple[int, ...]:
 def with_counts(docs: DataFrame, text: str = "text", into: str = "counts") -> DataFrame:
     """Add a struct column with the ``COUNTS`` of every whole text."""
     @F.pandas_udf(", ".join(f"{name} long" for name in COUNTS))
-    def counted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([count_text(t) for t in texts], columns=COUNTS, dtype="int64")
+    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return released(pd.DataFrame([count_text(t) for t in texts], columns=COUNTS, dtype="int64")
+                        for texts in batches)
 
     small_batches()
     return docs.withColumn(into, counted(text))

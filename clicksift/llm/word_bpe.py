@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from clicksift.llm.spread import small_batches
+from clicksift.llm.spread import released, small_batches
 
 #: Different words whose ids a task remembers, and letters in one tree.
 _REMEMBERED, _TREE_LETTERS = 400_000, 500_000
@@ -239,4 +239,5 @@ def _per_batch(rows: DataFrame, vocabulary: str, step, fields, added: str) -> Da
             yield step(encoder, batch)
 
     small_batches()
-    return rows.mapInPandas(run, StructType([*fields, *StructType.fromDDL(added).fields]))
+    schema = StructType([*fields, *StructType.fromDDL(added).fields])
+    return rows.mapInPandas(lambda batches: released(run(batches)), schema)

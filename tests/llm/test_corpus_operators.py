@@ -233,3 +233,62 @@ def test_archive_gives_back_every_page(spark, tmp_path):
         head, _, block = bytes(r["record"]).partition(b"\r\n\r\n")
         length = int(dict(x.split(b": ", 1) for x in head.split(b"\r\n")[1:])[b"Content-Length"])
         assert block[length:] == b"\r\n\r\n" and block[:length].endswith(b"\r\n\r\n" if page == 1 else raw)
+
+
+def test_many_short_conversations_come_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(chat, "_BATCH", 1000)
+    turns = [(i, 0, "assistant", "x" * 90) for i in range(100)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1)
+    sizes = []
+
+    class Rows:
+        """Stands in for the sorted turns, to see the batches that a task hands on."""
+        def repartition(self, *_):
+            return self
+
+        sortWithinPartitions = select = repartition
+        schema = table.schema
+
+        def mapInPandas(self, run, _):
+            sizes.extend(len(batch) for batch in run(iter([table.toPandas()])))
+
+    chat.expand_replies(Rows())
+    assert sum(sizes) == 100 and max(sizes) <= 10
+
+
+def _cross_parse(parser, text, training):
+    """Number of phrases of a text, found by plain search."""
+    codes, known = ("".join(chr(50 + c) for c in parser.encode(x).tolist()) for x in (text, training))
+    phrases = start = 0
+    while start < len(codes):
+        end = start + 1
+        while end < len(codes) and codes[start:end + 1] in known:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases
+
+
+@pytest.mark.parametrize("block", [3, 16, 512])
+def test_phrases_against_a_plain_cross_parse(monkeypatch, block):
+    monkeypatch.setattr(language, "BLOCK", block)
+    rng = random.Random(block)
+    for _ in range(5):
+        samples = {name: "".join(rng.choice(letters) for _ in range(90)) for name, letters in
+                   (("x", "abcdE é漢"), ("y", "bcE é 字"))}
+        parser = language.CrossParser(samples)
+        texts = ["".join(rng.choice("abcdE é漢字z") for _ in range(n)) for n in (0, 1, 5, 60, 300, 1500)]
+        texts += [samples["x"] * 4, samples["y"][5:] + samples["x"]]
+        assert parser.phrases(texts)[0].tolist() == [
+            [_cross_parse(parser, text, samples[name]) for name in parser.languages] for text in texts]
+
+
+def test_languages_with_thousands_of_letters():
+    rng = random.Random(9)
+    # Made up: two languages of Han characters that share none, and one of Latin letters.
+    words = {name: ["".join(chr(first + rng.randrange(3000)) for _ in range(3)) for _ in range(4000)]
+             for name, first in (("p", 0x4E00), ("q", 0x6000))} | {"latin": WORDS}
+    write = lambda name, n: " ".join(rng.choice(words[name]) for _ in range(n))
+    parser = language.CrossParser({name: write(name, 6000) for name in words})
+    for name in words:
+        found = parser.rates([write(name, 12) for _ in range(50)])[0].argmin(1)
+        assert {parser.languages[i] for i in found} == {name}
