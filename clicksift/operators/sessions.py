@@ -7,6 +7,7 @@ one partial row per (task, session), never whole events.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ LEVEL_BOUNDS = [("A", 5_000), ("B", 11_000), ("C", 31_000), ("D", 60_000),
 LAST_LEVEL = "G"
 INVALID_BELOW_MS = 1_000
 CONTENT_EVENTS = ["e_pv", "live"]
+# Contents of one session that are paired within one task.
+BLOCK_CONTENTS = 1000
 
 
 def session_events(events: DataFrame, key: str = "sessionId") -> DataFrame:
@@ -156,11 +159,20 @@ def related_contents(events: DataFrame, k: int = 10, key: str = "sessionId") ->
     go to the smaller content id.
 
     Each pair of contents is counted in one direction only and turned round
-    once it is a single row.
+    once it is a single row.  The contents of a large session are dealt into
+    blocks that meet two at a time, so that its pairs are made by many tasks.
     """
     seen = content_session_events(events, key).select("session_id", "cont_id").distinct()
-    other = seen.withColumnRenamed("cont_id", "related_id")
-    pairs = (seen.join(other, "session_id").where(F.col("cont_id") < F.col("related_id"))
+    blocks = seen.groupBy("session_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CONTENTS).cast("int").alias("blocks"))
+    dealt = (seen.join(blocks, "session_id").withColumn("block", F.pmod(F.xxhash64("cont_id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("session_id", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                     "cont_id", "block"))
+    partner = dealt.withColumnsRenamed({"cont_id": "related_id", "block": "related_block"})
+    # Two contents of one block meet where it is alone, others where their blocks do.
+    once = (F.col("block") != F.col("related_block")) | (F.col("first") == F.col("second"))
+    pairs = (dealt.join(partner, ["session_id", "first", "second"])
+             .where(once & (F.col("cont_id") < F.col("related_id")))
              .groupBy("cont_id", "related_id").agg(F.count(F.lit(1)).alias("sessions")))
     both = F.explode(F.array(F.struct("cont_id", "related_id"),
                              F.struct(F.col("related_id").alias("cont_id"), F.col("cont_id").alias("related_id"))))
@@ -174,13 +186,68 @@ def split_by_gap(events: DataFrame, gap_ms: int = 1_800_000, device_key: str = "
     """Sessions of clients that send no session id: a device's events belong
     together until none comes for more than ``gap_ms``.
 
-    Sessions are merged from single events within each task first, so a busy
-    device ships few rows.
+    Events are put together by device and time and cut where they pause within
+    each hour first.  What goes through one task for a whole device is then a
+    few rows per hour, however busy it is.
     """
     device = param(device_key)
-    # An event that comes exactly the gap after another continues the session.
-    window = F.session_window("ts", f"{gap_ms} milliseconds")
-    return (events.where(device.isNotNull() & (device != "")).select(device.alias("uuid"), "ts", "ts_ms")
-            .groupBy("uuid", window)
-            .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("events"))
+    times = (events.where(device.isNotNull() & (device != ""))
+             .groupBy(device.alias("uuid"), F.floor(F.col("ts_ms") / F.lit(MS_PER_HOUR)).alias("hour"), "ts_ms")
+             .agg(F.count(F.lit(1)).alias("events"))
+             .select("uuid", "hour", F.col("ts_ms").alias("start_ms"), F.col("ts_ms").alias("end_ms"), "events"))
+    return (_joined_up(_joined_up(times, ["uuid", "hour"], gap_ms), ["uuid"], gap_ms)
             .select("uuid", "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("length_ms"), "events"))
+
+
+def _joined_up(stretches: DataFrame, group: list[str], gap_ms: int) -> DataFrame:
+    """Stretches of a group put together unless more than ``gap_ms`` lies between them."""
+    along = Window.partitionBy(*group).orderBy("start_ms")
+    pause = F.col("start_ms") - F.lag("end_ms").over(along) > gap_ms
+    return (stretches.withColumn("_pause", F.coalesce(pause, F.lit(False)).cast("int"))
+            .withColumn("_piece", F.sum("_pause").over(along)).groupBy(*group, "_piece")
+            .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("events").alias("events"))
+            .drop("_piece"))
+
+
+def frequent_paths(events: DataFrame, least_sessions: int, longest: int = 5, key: str = "sessionId") -> DataFrame:
+    """Paths of 2 to ``longest`` contents that at least ``least_sessions``
+    sessions follow, other contents in between allowed.
+
+    Views of a session with the same time and content count once.  Paths grow
+    by one frequent content at a time, and only the rests of the sessions that
+    follow them are looked at again.
+    """
+    views = content_session_events(events, key).distinct()
+    paths = (views.groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct("ts_ms", "cont_id"))).alias("v"))
+             .select(F.transform("v.cont_id", lambda c: F.array(c)).alias("sequence")).persist())
+    try:
+        sessions = paths.count()
+        # Between two whole numbers, so that rounding cannot move the threshold.
+        support = (least_sessions - 0.5) / max(sessions, least_sessions)
+        found = PrefixSpan(minSupport=support, maxPatternLength=longest).findFrequentSequentialPatterns(paths)
+    finally:
+        paths.unpersist()
+    return found.where(F.size("sequence") > 1).select(
+        *[F.get(F.get("sequence", F.lit(i)), F.lit(0)).alias(f"cont_{i + 1}") for i in range(longest)],
+        F.col("freq").alias("sessions"))
+
+
+def watch_time(events: DataFrame, key: str = "sessionId") -> DataFrame:
+    """Views of each content and the time until the next later event of their
+    session; the last views of a session are open and add nothing.
+
+    Events are first put together by session and time, then each time looks at
+    the next one.  Times are linked from hour to hour, so that a long session
+    is spread over tasks.
+    """
+    content = F.when(param("en").isin(*CONTENT_EVENTS), param("contId"))
+    times = session_events(events, key).groupBy("session_id", "ts_ms").agg(F.collect_set(content).alias("contents"))
+    times = times.withColumn("hour", F.floor(F.col("ts_ms") / F.lit(MS_PER_HOUR)))
+    later = Window.partitionBy("session_id").orderBy("hour")
+    hours = times.groupBy("session_id", "hour").agg(F.min("ts_ms").alias("first")).select(
+        "session_id", "hour", F.lead("first").over(later).alias("next_hour"))
+    within = Window.partitionBy("session_id", "hour").orderBy("ts_ms")
+    return (times.withColumn("next", F.lead("ts_ms").over(within)).join(hours, ["session_id", "hour"])
+            .select(F.explode("contents").alias("cont_id"), (F.coalesce("next", "next_hour") - F.col("ts_ms")).alias("ms"))
+            .groupBy("cont_id").agg(F.count(F.lit(1)).alias("views"), F.count_if(F.col("ms").isNull()).alias("open_views"),
+                                    F.coalesce(F.sum("ms"), F.lit(0)).alias("watch_ms")))

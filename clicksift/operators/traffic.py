@@ -58,15 +58,10 @@ def _content_views(events: DataFrame, required: list[str], offset_hours: float,
 
 def content_traffic(events: DataFrame, required: list[str] = CONTENT_REQUIRED,
                     offset_hours: float = DEFAULT_OFFSET_HOURS, missing: str = " ") -> DataFrame:
-    """Page views, distinct envelope IPs and distinct visitors per content key.
-
-    Views are first counted per visitor and address, which leaves fewer of
-    the wide rows to the distinct counts.
-    """
+    """Page views, distinct envelope IPs and distinct visitors per content key."""
     views = _content_views(events, required, offset_hours, missing, _ip=F.col("ip"), _u=param("uuid"))
-    views = views.groupBy(*CONTENT_KEY, "_ip", "_u").agg(F.count(F.lit(1)).alias("_views"))
     return views.groupBy(*CONTENT_KEY).agg(
-        F.sum("_views").alias("pv"),
+        F.count(F.lit(1)).alias("pv"),
         F.count_distinct("_ip").alias("ips"),
         F.count_distinct("_u").alias("uv"),
     )
@@ -111,10 +106,11 @@ def registration_funnel(events: DataFrame) -> DataFrame:
         param("uuid").alias("uuid"), "ts_ms", param("clientChannel").alias("channel"),
         F.when(param("en").isin("e_la", "e_st"), "start").when(param("en").isin("e_pv", "e_pvi"), "view")
         .when(param("en") == "e_re", "registration").alias("step")).where("step IS NOT NULL")
-    start = F.struct("ts_ms", F.col("channel").isNull().alias("none"), "channel")
-    starts = rows.where("step = 'start'").groupBy("uuid").agg(F.min(start).alias("s"))
-    later = (rows.join(starts, "uuid").groupBy("uuid", "s")
-             .agg(F.min(F.when((F.col("step") == "view") & (F.col("ts_ms") >= F.col("s.ts_ms")), F.col("ts_ms")))
+    start = F.when(F.col("step") == "start", F.struct("ts_ms", F.col("channel").isNull().alias("none"), "channel"))
+    # Both steps use one shuffle by visitor.
+    later = (rows.withColumn("s", F.min(start).over(Window.partitionBy("uuid"))).where("s IS NOT NULL").groupBy("uuid")
+             .agg(F.first("s").alias("s"),
+                  F.min(F.when((F.col("step") == "view") & (F.col("ts_ms") >= F.col("s.ts_ms")), F.col("ts_ms")))
                   .alias("viewed"),
                   F.max(F.when(F.col("step") == "registration", F.col("ts_ms"))).alias("registered")))
     return later.groupBy(F.col("s.channel").alias("channel")).agg(

@@ -25,7 +25,6 @@ from clicksift.sources.tables import read_table
 # scans only these keys instead of building the whole parameter map).
 SESSION_KEYS = ["sessionId"]
 CONTENT_SESSION_KEYS = ["sessionId", "en", "contId"]
-CONTENT_KEYS = [*dict.fromkeys([*T.CONTENT_REQUIRED, *(k for k in T.CONTENT_KEY if k != "day"), "uuid"])]
 MODERATION_KEYS = ["en", "bc_person", "bc_status", "c_id"]
 
 
@@ -105,7 +104,7 @@ def expand_url_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, distinct IPs and distinct visitors per 14-part content key."""
-    return T.content_traffic(events(spark, data_dir, keys=CONTENT_KEYS))
+    return T.content_traffic(events(spark, data_dir))  # for so many keys the whole map is faster
 
 
 def content_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def content_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_url_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per 14-part content key and page URL."""
-    return T.content_url_views(events(spark, data_dir, keys=[*CONTENT_KEYS, "url"]))
+    return T.content_url_views(events(spark, data_dir))
 
 
 def visitor_first_event(spark: SparkSession, data_dir: str) -> DataFrame:

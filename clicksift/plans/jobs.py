@@ -21,7 +21,7 @@ from clicksift.operators import sessions as S
 from clicksift.operators import traffic as T
 from clicksift.plans import beacon_queries, side_queries, stored
 from clicksift.plans.inputs import beacon_lines
-from clicksift.sinks import keyed, text
+from clicksift.sinks import buckets, keyed, text
 from clicksift.sources.tables import read_table
 from clicksift.sources.text import scan_archive
 
@@ -42,19 +42,22 @@ def store_events(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 
 def region_report(spark: SparkSession, data_dir: str, out_dir: str,
                   table: str | None = None) -> str:
-    """Upsert the regional day counts into a keyed report table.
+    """Upsert the regional day counts into a bucketed keyed store, which the
+    view ``table`` shows, and return the store.
 
-    The store keeps versions; the new version is the previous one with the
-    recomputed keys replaced.  The counts are absolute, so a rerun over the
-    same files writes the same table.
+    The counts are absolute, so a rerun over the same files gives the same
+    table.
     """
+    return _upsert_regions(spark, beacon_queries.region_daily_report(spark, data_dir), out_dir, table)
+
+
+def _upsert_regions(spark: SparkSession, counts: DataFrame, out_dir: str, table: str | None) -> str:
     root = os.path.join(out_dir, "region_daily_report")
-    counts = beacon_queries.region_daily_report(spark, data_dir).select(*REGION_KEY, "events")
-    versions = keyed.committed_versions(spark, root)
-    path = keyed.upsert_version(spark, root, counts, REGION_KEY, (versions[-1] + 1) if versions else 0)
+    version = max(buckets.versions(spark, root), default=-1) + 1
+    buckets.upsert(spark, root, counts.select(*REGION_KEY, "events"), REGION_KEY, version)
     if table:
-        keyed.point_table(spark, table, path)
-    return path
+        buckets.publish(spark, root, table)
+    return root
 
 
 def region_report_from_files(spark: SparkSession, line_paths: list[str], ranges_path: str,
@@ -64,13 +67,7 @@ def region_report_from_files(spark: SparkSession, line_paths: list[str], ranges_
     lines = scan_archive(spark, line_paths)
     located = G.geo_enrich(B.good_events(B.parse_beacons(lines, keys=["en"])),
                            spark.read.parquet(ranges_path))
-    counts = T.region_daily_counts(located).select(*REGION_KEY, "events")
-    root = os.path.join(out_dir, "region_daily_report")
-    versions = keyed.committed_versions(spark, root)
-    path = keyed.upsert_version(spark, root, counts, REGION_KEY, (versions[-1] + 1) if versions else 0)
-    if table:
-        keyed.point_table(spark, table, path)
-    return path
+    return _upsert_regions(spark, T.region_daily_counts(located), out_dir, table)
 
 
 def content_report(spark: SparkSession, data_dir: str, out_dir: str) -> str:

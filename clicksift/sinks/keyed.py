@@ -1,8 +1,8 @@
-"""Versioned keyed tables on plain Parquet.
+"""Tables that are replaced as a whole, on plain Parquet.
 
-Parquet cannot be updated in place and a path being read must not be
-overwritten, so every upsert writes a complete new version into its own
-folder ``<root>/version=<n>``.  A version is visible once Spark's
+A path being read must not be overwritten, so every write puts a complete new
+version into its own folder ``<root>/version=<n>``.  For tables that are
+updated key by key see :mod:`clicksift.sinks.buckets`.  A version is visible once Spark's
 ``_SUCCESS`` marker exists.  Of the versions written by one application the
 newest ``KEPT`` stay; it removes its older ones.  Version numbers are chosen by the caller (a
 stream uses its batch id), which makes a replayed batch rewrite its own
@@ -13,10 +13,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 KEPT = 3
@@ -80,42 +78,3 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
         fs, old = _fs(df.sparkSession, written.pop(0))
         fs.delete(old, True)
     return path
-
-
-def upsert_latest(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``current`` with the rows of ``updates`` replacing rows of equal keys."""
-    if current is None:
-        return updates
-    return updates.unionByName(current.join(updates.select(*keys), list(keys), "left_anti"))
-
-
-def upsert_version(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
-                   version: int) -> str:
-    """Write version ``version`` = newest version below it with ``updates``
-    put over it.  Running it again for the same version gives the same
-    table."""
-    base = read_version(spark, root, version - 1) if version > 0 else None
-    return write_version(upsert_latest(base, updates, keys), root, version)
-
-
-def add_version(spark: SparkSession, root: str, delta: DataFrame, keys: Sequence[str],
-                measures: Sequence[str], version: int, initial: DataFrame | None = None) -> str:
-    """Write version ``version`` = previous totals plus ``delta`` summed per
-    key.  The base is the newest version below ``version`` (or ``initial``
-    when there is none), so a replayed version is not added twice."""
-    base = read_version(spark, root, version - 1) if version > 0 else None
-    if base is None:
-        base = initial
-    rows = delta if base is None else base.select(*keys, *measures).unionByName(delta.select(*keys, *measures))
-    merged = rows.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
-    return write_version(merged, root, version)
-
-
-def point_table(spark: SparkSession, table: str, path: str) -> None:
-    """Point a catalog table at a written version (a metadata change only);
-    readers find the table at any time."""
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=path, source="parquet")

@@ -12,16 +12,18 @@ def table_sql(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> Dat
     return spark.sql(sql)
 
 
-def insert_table(df: DataFrame, table: str, partition_cols: list[str] | None = None) -> None:
+def insert_table(df: DataFrame, table: str, partition_cols: list[str] | None = None,
+                 path: str | None = None) -> None:
     """Write ``df`` into a catalog table.  A partitioned table is written
     with dynamic partition overwrite, so a rerun replaces the partitions it
-    contains instead of appending duplicates."""
+    contains instead of appending duplicates.  A new table lies at ``path``, or
+    in the warehouse."""
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         writer = df.write.format("parquet")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
-        writer.saveAsTable(table)
+        writer.saveAsTable(table, path=path)
         return
     (df.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic")
      .insertInto(table, overwrite=bool(partition_cols)))

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, local_day
+from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, MS_PER_DAY, local_day, offset_ms
 from clicksift.operators import beacons as B
 from clicksift.operators import export as X
 from clicksift.operators import geo as G
 from clicksift.operators import orders as O
 from clicksift.operators import relational as R
-from clicksift.sinks import keyed
+from clicksift.sinks import buckets
 from clicksift.sinks.jdbc import upsert_jdbc
+from clicksift.sinks.keyed import child_dirs
 
 REGION_KEY = ["country", "province", "day"]
 
@@ -62,8 +63,9 @@ def run_region_upsert(lines: DataFrame, prepared_ranges, store_root: str,
                       checkpoint: str, table: str | None = None, available_now: bool = False,
                       processing_time: str | None = "1 second",
                       jdbc: dict | None = None) -> StreamingQuery:
-    """Upsert absolute running totals into a versioned keyed store (one
-    version per batch id) and point a catalog table at the newest one.
+    """Upsert absolute running totals into a bucketed keyed store (one version
+    per batch id, which rewrites only the buckets it touches) and let the view
+    ``table`` show the newest one.
 
     ``jdbc`` (keys ``url``, ``table``, ``properties`` and optionally
     ``dialect``) also merges each batch's totals into a relational table
@@ -76,9 +78,9 @@ def run_region_upsert(lines: DataFrame, prepared_ranges, store_root: str,
         spark = batch.sparkSession
         batch = batch.persist()  # each reading would update the running counts again
         try:
-            path = keyed.upsert_version(spark, store_root, batch, REGION_KEY, batch_id)
+            buckets.upsert(spark, store_root, batch, REGION_KEY, batch_id)
             if table:
-                keyed.point_table(spark, table, path)
+                buckets.publish(spark, store_root, table)
             if jdbc:
                 upsert_jdbc(batch.select("day", "country", "province", "events"), jdbc["url"], jdbc["table"],
                             ["day", "country", "province"], jdbc["properties"],
@@ -107,7 +109,7 @@ def run_region_users(lines: DataFrame, prepared_ranges, store_root: str, checkpo
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = batch.groupBy(*REGION_KEY).agg(F.count(F.lit(1)).alias("users"))
-        keyed.add_version(batch.sparkSession, store_root, new, REGION_KEY, ["users"], batch_id)
+        buckets.add(batch.sparkSession, store_root, new, REGION_KEY, ["users"], batch_id)
 
     return _start(visitors.writeStream.outputMode("append").foreachBatch(sink), checkpoint,
                   available_now, processing_time)
@@ -128,7 +130,7 @@ def run_moderator_totals(lines: DataFrame, store_root: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            keyed.upsert_version(batch.sparkSession, store_root, batch, ["bc_person"], batch_id)
+            buckets.upsert(batch.sparkSession, store_root, batch, ["bc_person"], batch_id)
         finally:
             batch.unpersist()
 
@@ -140,13 +142,13 @@ def run_product_totals(lines: DataFrame, stored: DataFrame, store_root: str, che
                        available_now: bool = False,
                        processing_time: str | None = "1 second") -> StreamingQuery:
     """Sum each batch of order lines per product and add the sums to the
-    stored totals; version n is built from version n-1, so a replayed
-    batch is not added twice."""
+    totals, which begin with ``stored``.  A replayed batch is not added twice."""
     parsed = O.parse_order_lines(lines)
+    totals = (["product_id"], ["quantity", "amount"])
+    buckets.add(lines.sparkSession, store_root, stored.select("product_id", "quantity", "amount"), *totals, 0)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed.add_version(batch.sparkSession, store_root, O.product_sums(batch), ["product_id"],
-                          ["quantity", "amount"], batch_id, initial=stored)
+        buckets.add(batch.sparkSession, store_root, O.product_sums(batch), *totals, batch_id + 1)
 
     return _start(parsed.writeStream.foreachBatch(sink), checkpoint, available_now, processing_time)
 
@@ -251,7 +253,7 @@ def run_windowed_region_counts(lines: DataFrame, prepared_ranges, store_root: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            keyed.upsert_version(batch.sparkSession, store_root, batch, REGION_KEY, batch_id)
+            buckets.upsert(batch.sparkSession, store_root, batch, REGION_KEY, batch_id)
         finally:
             batch.unpersist()
 
@@ -269,3 +271,87 @@ def run_batch_word_counts(texts: DataFrame, text_col: str, out_root: str, checkp
          .write.mode("overwrite").parquet(os.path.join(out_root, f"batch_id={batch_id}")))
 
     return _start(texts.writeStream.foreachBatch(sink), checkpoint, available_now, processing_time)
+
+
+#: How far a line's arrival and its event time may lie apart for it to count.
+TIME_LIMIT_MS = 7 * 86_400_000
+#: ``file_name`` of the row that tells a stream that no more lines will come.
+END_OF_INPUT = "~end"
+FAR_FUTURE_MS = 32_503_680_000_000  # the year 3000
+
+
+def arrival_ms(file_name: Column, offset_hours: float = DEFAULT_OFFSET_HOURS) -> Column:
+    """Start of the local hour that begins a collector file's name, NULL if none does."""
+    hour = F.try_to_timestamp(F.substring(file_name, 1, 11), F.lit("yyyyMMdd_HH"))
+    return F.unix_millis(hour) - offset_ms(offset_hours)
+
+
+def in_time(limit_ms: int = TIME_LIMIT_MS) -> Column:
+    """Whether a parsed line arrived within ``limit_ms`` of its event time."""
+    return F.coalesce(F.abs(arrival_ms(F.col("file_name")) - F.col("ts_ms")) <= limit_ms, F.lit(False))
+
+
+def run_distinct_events(lines: DataFrame, out_root: str, checkpoint: str, limit_ms: int = TIME_LIMIT_MS,
+                        available_now: bool = False, processing_time: str | None = "1 minute") -> StreamingQuery:
+    """Append every good line that is in time once to a table by event day,
+    however often collectors send it, with the first file that holds it.
+
+    A repeated line has the same event time, so a batch is compared with the
+    days of its own events only: nothing older has to be remembered, and there
+    is no other state.  Lines come in the order of their file names.  A
+    replayed batch writes its own folders again and looks only at those before.
+    """
+    parsed = B.parse_beacons(lines, keep_line=True, keys=[])
+    events = B.good_events(parsed).where(in_time(limit_ms)).select(
+        "line", "ts_ms", "file_name", F.floor(F.col("ts_ms") / MS_PER_DAY).cast("int").alias("utc_day"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.groupBy("utc_day", "ts_ms", "line").agg(F.min("file_name").alias("file_name")).persist()
+        try:
+            first, last = new.agg(F.min("utc_day"), F.max("utc_day")).first()
+            if first is None:
+                return
+            fresh = new
+            if child_dirs(spark, out_root):
+                seen = read_distinct_events(spark, out_root).where(
+                    F.col("utc_day").between(first, last) & (F.col("batch") < batch_id))
+                fresh = new.join(seen.select("ts_ms", "line"), ["ts_ms", "line"], "left_anti")
+            (fresh.write.mode("overwrite").partitionBy("utc_day")
+             .parquet(os.path.join(out_root, f"batch={batch_id}")))
+        finally:
+            new.unpersist()
+
+    return _start(events.writeStream.foreachBatch(sink), checkpoint, available_now, processing_time)
+
+
+def read_distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    """The table of ``run_distinct_events``; ``utc_day`` and ``batch`` are its folders."""
+    return spark.read.schema("line string, ts_ms long, file_name string, batch long, utc_day int").parquet(root)
+
+
+def run_closed_sessions(lines: DataFrame, out_path: str, checkpoint: str, gap_ms: int = 1_800_000,
+                        limit_ms: int = TIME_LIMIT_MS, available_now: bool = False,
+                        processing_time: str | None = "1 minute") -> StreamingQuery:
+    """Append every device session once, when no line that is in time can
+    extend it any more, as ``operators.sessions.split_by_gap`` would give it.
+
+    An event may lie ``limit_ms`` after its arrival and another as far before
+    it, so the watermark follows the latest event by twice that; the state of
+    older sessions is dropped.  Lines come in the order of their file names.  A
+    row with the file name ``END_OF_INPUT`` closes what is still open; nothing
+    can be added after it.
+    """
+    end = F.col("file_name") == END_OF_INPUT
+    parsed = B.parse_beacons(lines, keys=["uuid"]).select(
+        F.when(end, F.timestamp_millis(F.lit(FAR_FUTURE_MS))).when(F.col("parse_error").isNull() & in_time(limit_ms),
+                                                                   F.col("ts")).alias("ts"),
+        "ts_ms", F.when(end, END_OF_INPUT).otherwise(B.param("uuid")).alias("uuid"))
+    # The last row's own session stays open for good.
+    sessions = (parsed.where(F.col("ts").isNotNull() & (F.col("uuid") != ""))
+                .withWatermark("ts", f"{2 * limit_ms} milliseconds")
+                .groupBy("uuid", F.session_window("ts", f"{gap_ms} milliseconds"))
+                .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("events"))
+                .select("uuid", "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("length_ms"), "events"))
+    return _start(sessions.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint,
+                  available_now, processing_time)

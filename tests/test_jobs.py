@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from clicksift.plans import beacon_queries, jobs
-from clicksift.sinks import keyed
+from clicksift.sinks import buckets, keyed
 
 
 def _sorted_rows(df):
@@ -16,11 +16,11 @@ def _sorted_rows(df):
 
 def test_region_report_rerun_is_stable(spark, small_dir, tmp_path):
     out = str(tmp_path)
-    first = jobs.region_report(spark, small_dir, out, table="region_report_test")
-    second = jobs.region_report(spark, small_dir, out, table="region_report_test")
-    assert first != second
-    a = _sorted_rows(spark.read.parquet(first))
-    b = _sorted_rows(spark.read.parquet(second))
+    store = jobs.region_report(spark, small_dir, out, table="region_report_test")
+    a = _sorted_rows(buckets.read_store(spark, store))
+    jobs.region_report(spark, small_dir, out, table="region_report_test")
+    assert buckets.versions(spark, store) == [0, 1]
+    b = _sorted_rows(buckets.read_store(spark, store))
     assert a == b
     assert _sorted_rows(spark.table("region_report_test")) == b
     want = _sorted_rows(beacon_queries.region_daily_report(spark, small_dir).select(
@@ -100,7 +100,7 @@ def test_region_report_from_text_files(spark, small_dir, tmp_path):
         (folder / name).write_text("\n".join(rows) + "\n", encoding="utf-8")
     path = jobs.region_report_from_files(spark, [str(folder)], os.path.join(small_dir, "ip_city_ranges.parquet"),
                                          str(tmp_path / "out"))
-    got = _sorted_rows(spark.read.parquet(path))
+    got = _sorted_rows(buckets.read_store(spark, path))
     want = _sorted_rows(beacon_queries.region_daily_report(spark, small_dir).select(
         "day", "country", "province", "events"))
     assert got == want
