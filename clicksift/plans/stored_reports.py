@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.localtime import local_day
 from clicksift.operators import regression as REG
-from clicksift.operators import session_trends, visitor_sets
+from clicksift.operators import feeds, session_trends, visitor_sets
 from clicksift.operators import sessions as S
 from clicksift.operators.beacons import param
 from clicksift.plans import beacon_queries
-from clicksift.plans.inputs import events, located_events
+from clicksift.plans.inputs import beacon_lines, events, located_events
 from clicksift.session import scratch_path
 from clicksift.sinks import buckets
 from clicksift.sources.catalog import insert_table, table_sql
@@ -111,3 +111,20 @@ def frequent_viewing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long viewers stay with each content."""
     return S.watch_time(events(spark, data_dir, keys=beacon_queries.CONTENT_SESSION_KEYS))
+
+
+def feed_ledger(spark: SparkSession, data_dir: str, lines_per_batch: int = 1_000_000) -> DataFrame:
+    """What was read of each collector's files from February 2024 on: their
+    first and last positions in the feed, and their good events."""
+    folder, ledger = scratch_path(spark, "feeds"), scratch_path(spark, "feed-ledger")
+    # Sorted by position, so that a batch reads only its part of the files.
+    (feeds.with_positions(beacon_lines(spark, data_dir)).repartitionByRange("collector", "pos")
+     .sortWithinPartitions("collector", "pos").write.parquet(folder))
+    positioned = spark.read.parquet(folder)
+    starts = feeds.first_positions(positioned, "20240201")
+    while feeds.read_on(positioned, starts, ledger, lines_per_batch):
+        pass
+    found = buckets.read_store(spark, ledger)
+    if found is None:
+        found = positioned.where("false").select(*feeds.KEY, F.col("pos").alias("lines"), F.col("pos").alias("events"))
+    return found.select("collector", "file_name", "from_pos", (F.col("from_pos") + F.col("lines")).alias("to_pos"), "events")

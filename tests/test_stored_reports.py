@@ -154,3 +154,19 @@ def test_contents_of_large_sessions_meet_once(spark, odd_dir, monkeypatch):
     want = sorted(map(tuple, Q.related_contents(spark, odd_dir).collect()))
     monkeypatch.setattr(S, "BLOCK_CONTENTS", 2)
     assert sorted(map(tuple, Q.related_contents(spark, odd_dir).collect())) == want
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 400])
+def test_feed_ledger(spark, odd_dir, limit):
+    files = collections.defaultdict(lambda: [0, 0])
+    for r in spark.read.parquet(os.path.join(odd_dir, "beacon_lines.parquet")).collect():
+        file = files[r["file_name"].split("_c")[1].removesuffix(".log"), r["file_name"]]
+        file[0] += 1
+        file[1] += plain.parse_lenient(r["line"])["parse_error"] is None
+    want, position = set(), collections.Counter()
+    for (collector, name), (lines, events) in sorted(files.items()):
+        start = position[collector]
+        position[collector] += lines
+        if name[:8] >= "20240201":
+            want.add((collector, name, start, start + lines, events))
+    assert set(map(tuple, R.feed_ledger(spark, odd_dir, limit).collect())) == want
