@@ -7,6 +7,7 @@ is the only one that may stand behind the last id of what comes before it.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from array import array
@@ -22,6 +23,9 @@ from clicksift.llm.spread import released, small_batches
 
 #: Different words whose ids a task remembers, and letters in one tree.
 _REMEMBERED, _TREE_LETTERS = 400_000, 500_000
+#: Printable characters before this one are Latin letters, digits and marks on
+#: which all releases of Unicode agree; their normal form is lower case.
+_PLAIN_END = "\u0250"
 _END, _ANY = -1, -2
 _NEVER = 1 << 60
 
@@ -66,9 +70,7 @@ class WordEncoder:
             raise ValueError(f"{path}: only plain special tokens and a vocabulary with word ends are supported")
         self.special = {t["content"]: t["id"] for t in special}
         self.special_places = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "$^")
-        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        # Only for ASCII, on which letters and digits are beyond doubt.
-        self.plain = regex.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").encode())
+        self.pattern = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.tokens = {i: token for token, i in (model["vocab"] | self.special).items()}
         # Ids by their bytes, inside a word and at its end.
         self.inner: dict[bytes, int] = {}
@@ -76,13 +78,19 @@ class WordEncoder:
         for token, i in model["vocab"].items():
             last = token.endswith(self.end) and token != self.end
             (self.final if last else self.inner)[self._bytes(token.removesuffix(self.end) if last else token)] = i
-        self.longest = max(map(len, chain(self.inner, self.final)))
+        #: Length of the longest id by its last two bytes.
+        self.inner_reach, self.final_reach = ({raw[-2:]: len(raw) for raw in sorted(table, key=len)}
+                                              for table in (self.inner, self.final))
         ids = model["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.halves = {ids[a + b]: (ids[a], ids[b]) for a, b in pairs}
         self.allowed: dict[tuple[int | None, int], bool] = {}
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, bytes] = {}
+        self.packed: dict[int | bytes, bytes] = {i: array("i", [i]).tobytes() for i in self.special.values()}
 
     def _bytes(self, letters: str) -> bytes:
         return bytes(map(self.byte_of.__getitem__, letters))
@@ -121,18 +129,6 @@ class WordEncoder:
             self.allowed[pair] = found
         return self.allowed[pair]
 
-    def _last(self, word: bytes, end: int, lasts: list[tuple[int | None, int]], table: dict[bytes, int]
-              ) -> tuple[int, int]:
-        """The last id of a word up to ``end``, and how many bytes it covers."""
-        allowed = self.allowed
-        for start in range(max(0, end - self.longest), end):
-            token = table.get(word[start:end])
-            if token is not None:
-                fits = allowed.get((lasts[start][0], token))
-                if fits or fits is None and self._may_follow(lasts[start][0], token):
-                    return token, end - start
-        raise ValueError(f"no id ends {word[:end]!r}")
-
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """Ids of each word.  What words have in common at their beginning is
         encoded once, on the way down a depth-first walk of their tree."""
@@ -140,57 +136,78 @@ class WordEncoder:
         for word in words:
             _insert(tree, word)
         found: dict[bytes, list[int]] = {}
-        lasts: list[tuple[int | None, int]] = [(None, 0)]  # of every prefix on the way down
+        # The last id of every prefix on the way down, and where it begins.
+        lasts: list[int | None] = [None]
+        starts = [0]
+        allowed = self.allowed.get
+
+        def extend(word: bytes, end: int, table: dict[bytes, int], reach: dict[bytes, int]) -> None:
+            """Add the last id of the word up to ``end``."""
+            start = end - reach.get(word[end - 2:end], 1) if end > 1 else 0
+            for start in range(start if start > 0 else 0, end):
+                token = table.get(word[start:end])
+                if token is not None:
+                    fits = allowed((lasts[start], token))
+                    if fits or fits is None and self._may_follow(lasts[start], token):
+                        lasts.append(token)
+                        starts.append(start)
+                        return
+            raise ValueError(f"no id ends {word[:end]!r}")
+
         waiting = [(1, below) for below in tree.values()]
         while waiting:
             depth, below = waiting.pop()
-            del lasts[depth:]
+            del lasts[depth:], starts[depth:]
             if isinstance(below, dict):
-                lasts.append(self._last(below[_ANY], depth, lasts, self.inner))
+                extend(below[_ANY], depth, self.inner, self.inner_reach)
                 waiting += [(depth + 1, node) for byte, node in below.items() if byte != _ANY]
                 continue
-            for end in range(depth, len(below)):
-                lasts.append(self._last(below, end, lasts, self.inner))
-            token, size = self._last(below, len(below), lasts, self.final)
-            ids, end = [token], len(below) - size
-            while end:
-                token, size = lasts[end]
-                ids.append(token)
-                end -= size
-            found[below] = ids[::-1]
+            end = len(below)
+            for place in range(depth, end):
+                extend(below, place, self.inner, self.inner_reach)
+            going_on = lasts[end:], starts[end:]  # for longer words, if there are any
+            del lasts[end:], starts[end:]
+            extend(below, end, self.final, self.final_reach)
+            ids, place = [], end
+            while place:
+                ids.append(lasts[place])
+                place = starts[place]
+            ids.reverse()
+            found[below] = ids
+            lasts[end:], starts[end:] = going_on
         return found
 
+    def _words(self, part: str) -> list[bytes]:
+        """The words of a text without blanks and special tokens, in normal form."""
+        if part.isprintable() and (part.isascii() or max(part) < _PLAIN_END):
+            return [word.encode() for word in self.pattern.findall(part.lower())]
+        words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+        return [self._bytes(word) for word, _ in words]
+
     def _split(self, piece: str) -> list[int | bytes]:
         """Special ids and words of a text without blanks."""
         out: list[int | bytes] = []
         start = 0
-        for place in chain(self.special_places.finditer(piece), [None]):
-            part = piece[start:place.start() if place else None]
-            if part.isascii() and part.isprintable():
-                out += self.plain.findall(part.lower().encode())
-            elif part:
-                words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
-                out += [self._bytes(word) for word, _ in words]
-            if place:
-                out.append(self.special[place[0]])
-                start = place.end()
-        return out
+        for place in self.special_places.finditer(piece):
+            out += [*self._words(piece[start:place.start()]), self.special[place[0]]]
+            start = place.end()
+        return out + self._words(piece[start:]) if start else self._words(piece)
 
     def _learn(self, pieces: Iterable[str]) -> None:
-        """Remember the ids of pieces, packed as 32-bit integers."""
+        """Remember the ids of pieces and of their words, packed as 32-bit integers."""
         split = {piece: self._split(piece) for piece in pieces}
-        words = {word for parts in split.values() for word in parts if isinstance(word, bytes)}
-        ids = self.encode_words(words)
+        new = {part for parts in split.values() for part in parts} - self.packed.keys()
+        for word, ids in self.encode_words(word for word in new if isinstance(word, bytes)).items():
+            self.packed[word] = array("i", ids).tobytes()
         for piece, parts in split.items():
-            flat = chain.from_iterable([part] if isinstance(part, int) else ids[part] for part in parts)
-            self.known[piece] = array("i", flat).tobytes()
+            self.known[piece] = b"".join(map(self.packed.__getitem__, parts))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
         # No word, special token or normal form reaches over a blank.
         split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
+            self._forget()
         new, size = [], 0
         for piece in set(chain.from_iterable(split)) - self.known.keys():
             new.append(piece)
@@ -203,7 +220,7 @@ class WordEncoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The vocabulary's strings of the ids, joined by blanks; unknown ids are left out."""
-        return " ".join([self.tokens[i] for i in ids.tolist() if i in self.tokens])
+        return " ".join(filter(None, map(self.tokens.get, ids.tolist())))
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -235,8 +252,10 @@ def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
 def _per_batch(rows: DataFrame, vocabulary: str, step, fields, added: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(vocabulary)
+        gc.freeze()  # the collector need not walk the vocabulary again and again
         for batch in batches:
             yield step(encoder, batch)
+        gc.unfreeze()
 
     small_batches()
     schema = StructType([*fields, *StructType.fromDDL(added).fields])
