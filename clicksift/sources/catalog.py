@@ -23,7 +23,9 @@ def insert_table(df: DataFrame, table: str, partition_cols: list[str] | None = N
         writer = df.write.format("parquet")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
-        writer.saveAsTable(table, path=path)
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(table)
         return
     (df.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic")
      .insertInto(table, overwrite=bool(partition_cols)))
