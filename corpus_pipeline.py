@@ -51,7 +51,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """The document with the smallest id of each near-duplicate group.
 
     Rows repeated under one id are one document and stay or go together.  Rows
-    without an id stay.
+    without an id stay.  Texts without a word, null ones included, form one
+    group, of which one document stays.
     """
     docs = docs.select(COLUMNS)
     copies = (simhash.near_duplicates(docs, shingle=3, radius=3).where(F.col("doc_id") != F.col("component_id"))
@@ -72,7 +73,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids; ``exact`` tells that they decode to its text."""
+    """Each document's token ids; ``exact`` tells that they decode to its text.
+
+    Null and empty texts have no tokens, and decode to the empty text.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     text = F.coalesce("text", F.lit(""))
     digested = docs.select("doc_id", "lang", "source", "text", F.sha2(F.encode(text, "UTF-8"), 256).alias("digest"))
