@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.localtime import DEFAULT_OFFSET_HOURS, local_day
 from clicksift.operators.beacons import has_param, param
+from clicksift.operators.cells import latest_cells
 
 MODERATION_EVENT = "e_sx"
 EXCLUDED_PROVIDER = "699004"
@@ -60,3 +61,27 @@ def item_status(events: DataFrame) -> DataFrame:
                                            F.asc_nulls_last("bc_person"))
     return (ev.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
             .select("c_id", "bc_person", "bc_status", "ts_ms"))
+
+
+def reconcile_totals(counts: DataFrame, cells: DataFrame, family: str = "info",
+                     qualifier: str = "person_bc_amt") -> DataFrame:
+    """Stored daily totals (cells keyed ``<auditor>_<yyyyMMdd>_review``) beside
+    the items counted for the same day and auditor.
+
+    ``status`` is ``missing`` without a cell, ``unreadable`` if its value is no
+    number (decimals are cut off), ``uncounted`` without a count, else ``equal``
+    or ``different``.
+    """
+    key = r"(?s)\A(.+)_([0-9]{8})_review\z"
+    number = F.regexp_extract("value", r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*\z", 1)
+    stored = (latest_cells(cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier)
+                                       & F.col("row_key").rlike(key)))
+              .select(F.try_to_date(F.regexp_extract("row_key", key, 2), "yyyyMMdd").alias("day"),
+                      F.regexp_extract("row_key", key, 1).alias("auditor"),
+                      number.try_cast("long").alias("stored"), F.lit(True).alias("has_cell"))
+              .where(F.col("day").isNotNull()))
+    status = (F.when(F.col("has_cell").isNull(), "missing").when(F.col("stored").isNull(), "unreadable")
+              .when(F.col("counted").isNull(), "uncounted").when(F.col("stored") == F.col("counted"), "equal")
+              .otherwise("different"))
+    return (stored.join(counts.withColumnRenamed("items", "counted"), ["day", "auditor"], "full")
+            .select("day", "auditor", "stored", "counted", status.alias("status")))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.localtime import local_day
 from clicksift.operators import regression as REG
-from clicksift.operators import feeds, session_trends, visitor_sets
+from clicksift.operators import feeds, linking, moderation, session_trends, visitor_sets
 from clicksift.operators import sessions as S
 from clicksift.operators.beacons import param
 from clicksift.plans import beacon_queries
 from clicksift.plans.inputs import beacon_lines, events, located_events
 from clicksift.session import scratch_path
 from clicksift.sinks import buckets
+from clicksift.sinks.scratch import ScratchTable
 from clicksift.sources.catalog import insert_table, table_sql
 from clicksift.sources.tables import read_table
 
@@ -113,6 +114,21 @@ def content_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.watch_time(events(spark, data_dir, keys=beacon_queries.CONTENT_SESSION_KEYS))
 
 
+def linked_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and accounts by the groups in which they were used together, to
+    count people instead of devices."""
+    return linking.linked_identities(events(spark, data_dir, keys=["uuid", "userId"]))
+
+
+def auditor_totals_reconcile(spark: SparkSession, data_dir: str, repairs: str | None = None) -> DataFrame:
+    """Moderators' stored daily totals beside a recount from the lines.  Those
+    that are not equal are also written to the new folder ``repairs``."""
+    compared = ScratchTable(moderation.reconcile_totals(beacon_queries.auditor_daily_report(spark, data_dir),
+                                                        read_table(spark, data_dir, "auditor_cells")), "totals").table
+    compared.where("status != 'equal'").write.parquet(repairs or scratch_path(spark, "total-repairs"))
+    return compared
+
+
 def feed_ledger(spark: SparkSession, data_dir: str, lines_per_batch: int = 1_000_000) -> DataFrame:
     """What was read of each collector's files from February 2024 on: their
     first and last positions in the feed, and their good events."""

@@ -7,14 +7,16 @@ import datetime as dt
 import itertools
 import math
 import os
+import re
 
 import numpy as np
 import pytest
 
+from clicksift.operators import linking, moderation, visitor_sets
 from clicksift.operators import sessions as S
-from clicksift.operators import visitor_sets
 from clicksift.plans import beacon_queries as Q
 from clicksift.plans import stored_reports as R
+from clicksift.session import shared_dir
 from tests import plain_parsing as plain
 
 DAY = dt.timedelta(days=1)
@@ -170,3 +172,90 @@ def test_feed_ledger(spark, odd_dir, limit):
         if name[:8] >= "20240201":
             want.add((collector, name, start, start + lines, events))
     assert set(map(tuple, R.feed_ledger(spark, odd_dir, limit).collect())) == want
+
+
+def _groups(links, nodes):
+    """Smallest reachable node of each node, by repeated relabelling."""
+    found, changed = {n: n for n in nodes}, True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(found[a], found[b])
+            changed |= found[a] != low or found[b] != low
+            found[a] = found[b] = low
+    return found
+
+
+def _expected_groups(events):
+    nodes, links = set(), set()
+    for params in events:
+        used = [f"{kind}:{params[key]}" for kind, key in (("device", "uuid"), ("account", "userId")) if params.get(key)]
+        nodes.update(used)
+        links.update([tuple(used)] if len(used) == 2 else [])
+    groups = _groups(links, nodes)
+    sizes = collections.Counter((group, node.split(":", 1)[0]) for node, group in groups.items())
+    return {(*node.split(":", 1), group, sizes[group, "device"], sizes[group, "account"])
+            for node, group in groups.items()}
+
+
+def test_linked_visitors(spark, odd_dir, plain_events):
+    got = list(map(tuple, R.linked_visitors(spark, odd_dir).collect()))
+    assert len(got) == len(set(got)) and set(got) == _expected_groups([e["params"] for e in plain_events])
+
+
+def test_long_chains_and_busy_accounts_are_one_group(spark):
+    # Made-up ids: a chain of 40 devices, an account on 300 devices, and odd ones.
+    rows = [{"uuid": f"d{i + k:03}", "userId": f"a{i:03}"} for i in range(40) for k in (0, 1)]
+    rows += [{"uuid": f"many{i}", "userId": "busy"} for i in range(300)] + [{"uuid": "x:y", "userId": ""}] * 2
+    rows += [{"uuid": "same", "userId": None}, {"userId": "same"}, {"uuid": "", "userId": None}, {}]
+    events = spark.createDataFrame([(r,) for r in rows], "params map<string,string>")
+    got = list(map(tuple, linking.linked_identities(events).collect()))
+    assert len(got) == len(set(got)) and set(got) == _expected_groups(rows)
+    assert linking.linked_identities(events.where("false")).count() == 0
+
+
+def test_components_leave_one_table_behind(spark):
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    found = linking.connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(51)}
+    assert len(set(os.listdir(folder)) - before) == 1
+
+
+def test_auditor_totals_reconcile(spark, odd_dir, tmp_path):
+    newest = {}
+    for r in spark.read.parquet(os.path.join(odd_dir, "auditor_cells.parquet")).collect():
+        key = re.fullmatch(r"(.+)_(\d{8})_review", r["row_key"] or "", re.S)
+        if key and (r["family"], r["qualifier"]) == ("info", "person_bc_amt"):
+            newest[key.groups()] = max(newest.get(key.groups(), (-1, "")), (r["version"], r["value"] or ""))
+    stored = {}
+    for (auditor, day), (_, value) in newest.items():
+        number = re.fullmatch(r"[+-]?\d+(\.\d+)?", value.strip())
+        stored[dt.datetime.strptime(day, "%Y%m%d").date(), auditor] = int(float(number[0])) if number else None
+    counted = {(r["day"], r["auditor"]): r["items"] for r in Q.auditor_daily_report(spark, odd_dir).collect()}
+    want = set()
+    for key in stored.keys() | counted.keys():
+        a, b = stored.get(key), counted.get(key)
+        status = ("missing" if key not in stored else "unreadable" if a is None else "uncounted" if b is None
+                  else "equal" if a == b else "different")
+        want.add((*key, a, b, status))
+    got = R.auditor_totals_reconcile(spark, odd_dir, str(tmp_path / "repairs"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+    repairs = spark.read.parquet(str(tmp_path / "repairs"))
+    assert {tuple(r) for r in repairs.collect()} == {r for r in want if r[4] != "equal"}
+
+
+def test_reconciled_totals_of_odd_keys(spark):
+    # Made-up cells: names with "_", days that do not exist, values that are cut off or no numbers.
+    cells = [("a_b_20240101_review", "12.9", 2), ("a_b_20240101_review", "5", 1), ("x_20240230_review", "1", 1),
+             ("_20240101_review", "1", 1), ("c_20240101_review", " -3.5 ", 1), ("d_20240101_review", "1.", 1),
+             ("e_20240101_review", None, 1), ("f_20240101_review", "7", 1)]
+    day = dt.date(2024, 1, 1)
+    counts = spark.createDataFrame([(day, "a_b", 12), (day, "f", 8), (day, "", 1), (day, "e", 2)],
+                                   "day date, auditor string, items long")
+    found = moderation.reconcile_totals(counts, spark.createDataFrame(
+        [(key, "info", "person_bc_amt", value, version) for key, value, version in cells],
+        "row_key string, family string, qualifier string, value string, version long"))
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        ("a_b", 12, 12, "equal"), ("c", -3, None, "uncounted"), ("d", None, None, "unreadable"),
+        ("e", None, 2, "unreadable"), ("f", 7, 8, "different"), ("", None, 1, "missing")}
