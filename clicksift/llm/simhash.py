@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksift.llm.spread import connected_components, meeting_groups, released, saved, small_batches
+from clicksift.llm.spread import meeting_groups, released, saved, small_batches
+from clicksift.operators.linking import connected_components
 
 #: A fingerprint is cut into this many more pieces than bits may differ, so
 #: that at least ``SHARED`` pieces of two linked fingerprints are equal.

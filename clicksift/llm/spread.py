@@ -100,40 +100,3 @@ def meeting_groups(rows: DataFrame, keys: Sequence[str], item: str, block: int)
             .withColumn("_right", F.greatest("_block", "_other"))
             .withColumn("_home", F.col("_other") == F.pmod(F.col("_block") + 1, F.col("_blocks")))
             .drop("_rows", "_blocks", "_other"))
-
-
-def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """Return (node, component) for every node of the links; the component is
-    the smallest node reachable.
-
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours to its smallest one, then its smaller neighbours.  The number
-    of passes grows with the logarithm of the longest chain.  Each step takes
-    a minimum per node, which is combined before the shuffle, and a join whose
-    hot nodes adaptive execution can split.
-    """
-    first, second = F.col(a), F.col(b)
-    edges = saved(links.where(first != second)
-                  .select(F.greatest(first, second).alias("u"), F.least(first, second).alias("v")).distinct())
-    mark = _fingerprint(edges)
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        larger = (both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                  .where("u != v").distinct())
-        larger = saved(larger)
-        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(lowest, "u").select(
-            F.explode(F.array(F.struct(F.col("u"), F.col("m").alias("v")),
-                              F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = saved(smaller.select("e.u", "e.v").where("u != v").distinct())
-        now = _fingerprint(edges)
-        if now == mark:
-            break
-        mark = now
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        edges.select("v", "v").distinct())
-
-
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())

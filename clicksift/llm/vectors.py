@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksift.llm.spread import connected_components, meeting_groups, saved
+from clicksift.llm.spread import meeting_groups, saved
+from clicksift.operators.linking import connected_components
 
 #: Vectors compared in one group; larger groups are cut into blocks of this
 #: size that meet two at a time.

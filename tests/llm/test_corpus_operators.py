@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksift.llm import bpe, chat, classifier, language, mixing, rules, sharding, simhash, statistics, vectors, warc
-from clicksift.llm.spread import connected_components
+from clicksift.operators.linking import connected_components
 
 WORDS = ["and", "the", "Of", "there", "when", "it", "mill", "stone", "river", "old", "was", "blue"]
 
