@@ -7,7 +7,8 @@ one partial row per (task, session), never whole events.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from clicksift.functions.localtime import (DEFAULT_OFFSET_HOURS, MS_PER_DAY, MS_
                                            offset_ms)
 from clicksift.operators.beacons import param
 from clicksift.operators.relational import adjacent_pairs
+from clicksift.sinks.scratch import ScratchTable
 
 # Level bounds in milliseconds: a session shorter than the bound of a level
 # (and not shorter than the previous bound) falls in it; longer ones are G.
@@ -214,22 +216,32 @@ def frequent_paths(events: DataFrame, least_sessions: int, longest: int = 5, key
     sessions follow, other contents in between allowed.
 
     Views of a session with the same time and content count once.  Paths grow
-    by one frequent content at a time, and only the rests of the sessions that
-    follow them are looked at again.
+    by one content at a time.  A session is kept once for each frequent path
+    that it follows, with what it views after the path's earliest end, so a
+    path only ever meets the sessions that follow it.
     """
-    views = content_session_events(events, key).distinct()
-    paths = (views.groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct("ts_ms", "cont_id"))).alias("v"))
-             .select(F.transform("v.cont_id", lambda c: F.array(c)).alias("sequence")).persist())
-    try:
-        sessions = paths.count()
-        # Between two whole numbers, so that rounding cannot move the threshold.
-        support = (least_sessions - 0.5) / max(sessions, least_sessions)
-        found = PrefixSpan(minSupport=support, maxPatternLength=longest).findFrequentSequentialPatterns(paths)
-    finally:
-        paths.unpersist()
-    return found.where(F.size("sequence") > 1).select(
-        *[F.get(F.get("sequence", F.lit(i)), F.lit(0)).alias(f"cont_{i + 1}") for i in range(longest)],
-        F.col("freq").alias("sessions"))
+    views = ScratchTable(content_session_events(events, key).distinct(), "content-views")
+    common = (views.table.groupBy("cont_id").agg(F.count_distinct("session_id").alias("sessions"))
+              .where(F.col("sessions") >= least_sessions).select("cont_id"))
+    rests = (views.table.join(common, "cont_id").groupBy("session_id")
+             .agg(F.sort_array(F.collect_list(F.struct("ts_ms", "cont_id"))).alias("v"))
+             .select(F.col("v.cont_id").alias("rest")))
+    names = [f"cont_{i + 1}" for i in range(longest)]
+    followed, found = views, []
+    for length in range(1, longest + 1):
+        path = names[:length]
+        longer = rests.select(*path[:-1], F.explode(F.array_distinct("rest")).alias(path[-1]), "rest")
+        if length > 1:
+            counts = longer.groupBy(*path).agg(F.count(F.lit(1)).alias("sessions"))
+            found.append(ScratchTable(counts.where(F.col("sessions") >= least_sessions), "viewing-paths").table)
+            longer = longer.join(found[-1].select(*path), path)
+        if length < longest:
+            after = F.slice("rest", F.array_position("rest", F.col(path[-1])) + 1, F.size("rest"))
+            grown = ScratchTable(longer.select(*path, after.alias("rest")).where(F.size("rest") > 0), "followed-paths")
+            followed.remove()
+            followed, rests = grown, grown.table
+    followed.remove()
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found[::-1]).select(*names, "sessions")
 
 
 def watch_time(events: DataFrame, key: str = "sessionId") -> DataFrame:

@@ -60,6 +60,24 @@ def test_steps_of_long_and_short_sessions(spark):
     assert counts == Counter((w[2], w[4]) for w in want)
 
 
+def test_paths_meet_only_their_own_sessions(spark, monkeypatch):
+    stored = []
+
+    class Table(sessions.ScratchTable):
+        def __init__(self, rows, name):
+            super().__init__(rows, name)
+            stored.append(self.table.count())
+
+    monkeypatch.setattr(sessions, "ScratchTable", Table, raising=False)
+    # 200 groups of five sessions; each group views three contents of its own, the first one twice.
+    rows = [(t, {"sessionId": f"{group}-{n}", "en": "e_pv", "contId": f"{group}{content}"})
+            for group in range(200) for n in range(5) for t, content in enumerate("abca")]
+    got = {tuple(r) for r in sessions.frequent_paths(_events(spark, rows), 5).collect()}
+    paths = ["ab", "ac", "aa", "bc", "ba", "ca", "abc", "aba", "aca", "bca", "abca"]
+    assert got == {(*[f"{g}{c}" for c in path], *[None] * (5 - len(path)), 5) for g in range(200) for path in paths}
+    assert stored and sum(stored) < 5 * len(rows)
+
+
 def test_gap_sessions(spark):
     gap = 1_800_000
     rows = [(t, {"uuid": u}) for u, times in
