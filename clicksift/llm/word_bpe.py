@@ -26,7 +26,9 @@ _REMEMBERED, _TREE_LETTERS = 400_000, 500_000
 #: Printable characters before this one are Latin letters, digits and marks on
 #: which all releases of Unicode agree; their normal form is lower case.
 _PLAIN_END = "\u0250"
-_END, _ANY = -1, -2
+_SHORT = (2, 1)
+#: Stands for the last id of a prefix that nothing has asked for yet.
+_UNKNOWN = -1
 _NEVER = 1 << 60
 
 
@@ -38,19 +40,14 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _insert(tree: dict, word: bytes) -> None:
-    """Add a word.  A node maps each next byte to the node below or, where only
-    one word goes on, to that word; ``_ANY`` names one of its words."""
-    node = tree
-    for depth, byte in enumerate(word, 1):
-        below = node.get(byte)
-        if below is None:
-            node[byte] = word
-            return
-        if isinstance(below, bytes):
-            below = node[byte] = {_ANY: below, below[depth] if len(below) > depth else _END: below}
-        node = below
-    node[_END] = word
+def _lengths(table: dict[bytes, int]) -> dict[bytes, tuple[int, ...]]:
+    """Lengths of the ids that end with the same three bytes, longest first.  One
+    or two bytes may be an id anywhere."""
+    found: dict[bytes, set[int]] = {}
+    for raw in table:
+        if len(raw) > 2:
+            found.setdefault(raw[-3:], set(_SHORT)).add(len(raw))
+    return {ending: tuple(sorted(lengths, reverse=True)) for ending, lengths in found.items()}
 
 
 class WordEncoder:
@@ -78,9 +75,7 @@ class WordEncoder:
         for token, i in model["vocab"].items():
             last = token.endswith(self.end) and token != self.end
             (self.final if last else self.inner)[self._bytes(token.removesuffix(self.end) if last else token)] = i
-        #: Length of the longest id by its last two bytes.
-        self.inner_reach, self.final_reach = ({raw[-2:]: len(raw) for raw in sorted(table, key=len)}
-                                              for table in (self.inner, self.final))
+        self.inner_lengths, self.final_lengths = _lengths(self.inner), _lengths(self.final)
         ids = model["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
@@ -130,51 +125,54 @@ class WordEncoder:
         return self.allowed[pair]
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """Ids of each word.  What words have in common at their beginning is
-        encoded once, on the way down a depth-first walk of their tree."""
-        tree: dict = {}
-        for word in words:
-            _insert(tree, word)
+        """Ids of each word.  Sorted words are a depth-first walk of their prefix
+        tree: what a word has in common with the one before is already encoded.
+        Only prefixes at whose end an id may begin are looked at."""
         found: dict[bytes, list[int]] = {}
         # The last id of every prefix on the way down, and where it begins.
         lasts: list[int | None] = [None]
         starts = [0]
-        allowed = self.allowed.get
-
-        def extend(word: bytes, end: int, table: dict[bytes, int], reach: dict[bytes, int]) -> None:
-            """Add the last id of the word up to ``end``."""
-            start = end - reach.get(word[end - 2:end], 1) if end > 1 else 0
-            for start in range(start if start > 0 else 0, end):
-                token = table.get(word[start:end])
-                if token is not None:
-                    fits = allowed((lasts[start], token))
-                    if fits or fits is None and self._may_follow(lasts[start], token):
-                        lasts.append(token)
-                        starts.append(start)
-                        return
-            raise ValueError(f"no id ends {word[:end]!r}")
-
-        waiting = [(1, below) for below in tree.values()]
-        while waiting:
-            depth, below = waiting.pop()
-            del lasts[depth:], starts[depth:]
-            if isinstance(below, dict):
-                extend(below[_ANY], depth, self.inner, self.inner_reach)
-                waiting += [(depth + 1, node) for byte, node in below.items() if byte != _ANY]
-                continue
-            end = len(below)
-            for place in range(depth, end):
-                extend(below, place, self.inner, self.inner_reach)
-            going_on = lasts[end:], starts[end:]  # for longer words, if there are any
-            del lasts[end:], starts[end:]
-            extend(below, end, self.final, self.final_reach)
-            ids, place = [], end
+        allowed, inner, inner_lengths = self.allowed.get, self.inner.get, self.inner_lengths.get
+        final, final_lengths = self.final.get, self.final_lengths.get
+        before = b""
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
+                shared += 1
+            before, size = word, len(word)
+            del lasts[shared + 1:], starts[shared + 1:]
+            lasts += [_UNKNOWN] * (size - shared)
+            starts += [0] * (size - shared)
+            # The whole word ends with a final id, the prefixes that it needs with inner ones.
+            table, lengths, waiting = final, final_lengths, [size]
+            while waiting:
+                end = waiting[-1]
+                for length in lengths(word[end - 3:end], _SHORT) if end > 2 else _SHORT:
+                    start = end - length
+                    token = table(word[start:end]) if start >= 0 else None
+                    if token is None:
+                        continue
+                    last = lasts[start]
+                    if last == _UNKNOWN:
+                        waiting.append(start)
+                        break
+                    fits = allowed((last, token))
+                    if fits or fits is None and self._may_follow(last, token):
+                        lasts[end], starts[end] = token, start
+                        waiting.pop()
+                        break
+                else:
+                    raise ValueError(f"no id ends {word[:end]!r}")
+                table, lengths = (inner, inner_lengths) if waiting and waiting[-1] != size else (final, final_lengths)
+            ids, place = [], size
             while place:
                 ids.append(lasts[place])
                 place = starts[place]
             ids.reverse()
-            found[below] = ids
-            lasts[end:], starts[end:] = going_on
+            found[word] = ids
+            lasts[size] = _UNKNOWN  # longer words go on with an inner id
         return found
 
     def _words(self, part: str) -> list[bytes]:

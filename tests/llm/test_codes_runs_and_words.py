@@ -101,6 +101,26 @@ def test_word_ids_equal_the_library(vocabulary):
         assert encoder.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_words_look_only_at_prefixes_they_need(vocabulary):
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, *key):
+            Counted.looked_up += 1
+            return super().get(*key)
+
+    encoder = word_bpe.WordEncoder(vocabulary)
+    encoder.inner, encoder.final = Counted(encoder.inner), Counted(encoder.final)
+    rng = random.Random(4)
+    stems = ["understand", "information", "photograph", "international", "mill", "water"]
+    words = {"".join(rng.choice(stems) for _ in range(4)).encode() for _ in range(300)}
+    found = encoder.encode_words(words)
+    assert found.keys() == words
+    for word, ids in found.items():
+        assert ids == encoder.library.encode(word.decode(), add_special_tokens=False).ids
+    assert Counted.looked_up < sum(map(len, words))
+
+
 def test_word_tokens_of_odd_rows(spark, vocabulary):
     rows = [(1, None, "x", "y"), (2, "", "x", "y"), (3, " \n", "x", "y"), (4, "Old mill", None, None), (4, "Old mill", "x", "y")]
     table = spark.createDataFrame(rows, "doc_id long, text string, token_ids string, decoded string")
